@@ -89,10 +89,33 @@ def exploded_quotes(lines: DataFrame, on_error: str = "fail", keep: Sequence[str
             .select(*kept, (F.col("pos") + 1).cast("int").alias("position"), "q"))
 
 
-def quote_ok(open_text: Column | None = None, close_text: Column | None = None) -> Column:
-    open_text = F.col("q.priceData.open") if open_text is None else open_text
-    close_text = F.col("q.priceData.close") if close_text is None else close_text
-    return F.col("q.symbol").isNotNull() & is_decimal_text(open_text) & is_decimal_text(close_text)
+DEFAULT_REQUIRED = ("symbol", "open", "close")
+REQUIRED_FIELDS = ("symbol", "ts", "open", "high", "low", "close", "volume")
+
+
+def quote_ok(required: Sequence[str] = DEFAULT_REQUIRED) -> Column:
+    """A quote is good when every ``required`` field is present and well formed.
+
+    Fields are ``symbol``, ``ts`` (a parseable timestamp) and the price
+    fields; by default a quote needs a symbol, an open and a close.
+    """
+    unknown = set(required) - set(REQUIRED_FIELDS)
+    if unknown:
+        raise ValueError(f"unknown required fields {sorted(unknown)}")
+    checks = []
+    for name in required:
+        if name == "symbol":
+            checks.append(F.col("q.symbol").isNotNull())
+        elif name == "ts":
+            checks.append(parse_quote_time(F.col("q.timestamp")).isNotNull())
+        elif name == "volume":
+            checks.append(parse_volume(F.col("q.priceData.volume")).isNotNull())
+        else:
+            checks.append(is_decimal_text(F.col(f"q.priceData.{name}")))
+    ok = F.lit(True)
+    for check in checks:
+        ok = ok & check
+    return F.coalesce(ok, F.lit(False))
 
 
 def typed_quote_columns() -> list[Column]:
@@ -109,14 +132,16 @@ def typed_quote_columns() -> list[Column]:
 
 
 def decode_quotes(lines: DataFrame, on_error: str = "fail", keep: Sequence[str] = ("line_id",),
-                  value_col: str = "value") -> DataFrame:
+                  value_col: str = "value", required: Sequence[str] = DEFAULT_REQUIRED) -> DataFrame:
     """Typed quotes: ``keep`` columns, position, symbol, ts, open, high, low, close, volume.
 
     ``keep`` names line columns carried onto each quote (those present are
-    kept): an id, the file name or the arrival time.
+    kept): an id, the file name or the arrival time. ``required`` names the
+    fields a quote must have well formed (see ``quote_ok``); a quote failing
+    them is an error or is skipped, per ``on_error``.
     """
     quotes = exploded_quotes(lines, on_error, keep, value_col)
-    ok = quote_ok()
+    ok = quote_ok(required)
     if on_error == "fail":
         quotes = quotes.where(_raise_unless(ok, _describe(quotes, "")))
     else:
