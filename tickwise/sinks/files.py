@@ -31,14 +31,21 @@ def window_file_rows(windowed: DataFrame, key: str = "symbol", value: str = "avg
                            pair_line(F.col(key), F.col(value)).alias("line"))
 
 
-def write_window_files(rows: DataFrame, path: str) -> None:
+def write_window_files(rows: DataFrame, path: str, tasks: int | None = None) -> None:
     """One folder per window end, one text file per folder, rewritten windows replaced.
 
     ``rows`` has ``window_end_ms`` and ``line``. A window holds one line per
-    symbol, so one task per window stays small however hot a symbol is.
+    symbol, so one task per window stays small however hot a symbol is. The
+    task count is explicit because writing a file per window is the cost here:
+    adaptive execution would otherwise coalesce the small shuffle into one
+    task that writes every window's file in turn.
     """
+    if tasks is None:
+        spark = rows.sparkSession
+        tasks = max(2 * spark.sparkContext.defaultParallelism,
+                    int(spark.conf.get("spark.sql.shuffle.partitions")))
     (rows.select("window_end_ms", F.col("line").alias("value"))
-     .repartition("window_end_ms")
+     .repartition(tasks, "window_end_ms")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("window_end_ms").text(path))
 
