@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickwise.operators import windowed
 from tickwise.session import new_run_dir
 from tickwise.sources.tables import stream_table
-from tickwise.streaming.runner import VersionedTable, run, update_to_table
+from tickwise.streaming.runner import VersionedTable, replay_partitions, run, update_to_table
 
 # Long enough that no bar of a month-long replay is late.
 REPLAY_DELAY = "3650 days"
@@ -41,6 +41,7 @@ def run_windowed(spark: SparkSession, stream: DataFrame, keys: list[str], folder
     """Run an update-mode aggregate into a versioned table under ``folder``."""
     table = VersionedTable(spark, f"{folder}/table", stream.schema, keys)
     checkpoint = f"{folder}/checkpoint"
+    state_partitions = state_partitions or replay_partitions(spark)
     run(update_to_table(stream, table, checkpoint, on_batch), trigger, spark, state_partitions)
     return StreamOutput(table, checkpoint)
 

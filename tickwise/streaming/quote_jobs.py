@@ -26,7 +26,7 @@ from tickwise.sinks.files import read_window_files, window_file_rows, write_wind
 from tickwise.sources.lines import socket_lines, stream_lines
 from tickwise.sources.tables import stream_table
 from tickwise.streaming.bar_streams import REPLAY_DELAY, winners
-from tickwise.streaming.runner import VersionedTable, run, show_batch, start, update_to_table
+from tickwise.streaming.runner import VersionedTable, replay_partitions, run, show_batch, start, update_to_table
 
 TIMED = ("symbol", "ts", "open", "close")
 WINDOW_KEYS = ["window_start", "symbol"]
@@ -245,8 +245,8 @@ def profit_dump_job(spark: SparkSession, lines: DataFrame, output: str, checkpoi
 # Several outputs from one decoded stream -------------------------------------
 
 def multi_output_job(spark: SparkSession, lines: DataFrame, folder: str, length: str = "600 seconds",
-                     slide: str = "300 seconds", delay: str = "10 minutes",
-                     trigger: dict | None = None) -> dict[str, VersionedTable]:
+                     slide: str = "300 seconds", delay: str = "10 minutes", trigger: dict | None = None,
+                     state_partitions: int | None = None) -> dict[str, VersionedTable]:
     """Decode once into a quotes table, then feed gains, losses, pairs and RSI from it.
 
     The decoding stream appends typed quotes to ``folder``/quotes through the
@@ -256,11 +256,12 @@ def multi_output_job(spark: SparkSession, lines: DataFrame, folder: str, length:
     quotes = decode.decode_quotes(lines, "drop", keep=(), required=("symbol", "open", "close", "ts"))
     run(quotes.writeStream.format("parquet").option("path", f"{folder}/quotes")
         .option("checkpointLocation", f"{folder}/quotes_checkpoint").outputMode("append"), trigger)
-    return start_multi_outputs(spark, folder, length, slide, delay, trigger)
+    return start_multi_outputs(spark, folder, length, slide, delay, trigger, state_partitions)
 
 
 def start_multi_outputs(spark: SparkSession, folder: str, length: str, slide: str, delay: str,
-                        trigger: dict | None = None) -> dict[str, VersionedTable]:
+                        trigger: dict | None = None, state_partitions: int | None = None) -> dict[str, VersionedTable]:
+    """Start the four output streams over the decoded quotes together, then wait for them."""
     decoded = (spark.readStream.schema(_decoded_schema()).parquet(f"{folder}/quotes")
                .select(*TIMED).withWatermark("ts", delay))
     outputs = {
@@ -269,11 +270,15 @@ def start_multi_outputs(spark: SparkSession, folder: str, length: str, slide: st
         "pairs": windowed.gain_loss_join(decoded, length, slide),
         "rsi": windowed.rsi(decoded, length, slide),
     }
-    tables = {}
+    tables, queries = {}, []
     for name, stream in outputs.items():
         table = VersionedTable(spark, f"{folder}/{name}", stream.schema, WINDOW_KEYS)
-        run(update_to_table(stream, table, f"{folder}/{name}_checkpoint"), trigger, spark)
+        queries.append(start(update_to_table(stream, table, f"{folder}/{name}_checkpoint"), trigger, spark,
+                             state_partitions))
         tables[name] = table
+    if trigger is None or trigger.get("availableNow"):
+        for query in queries:
+            _finish(query)
     return tables
 
 
@@ -288,7 +293,8 @@ def moving_average_job_query(spark: SparkSession, folder: str) -> DataFrame:
     run_folder = new_run_dir(spark, "moving_average_job")
     prefix = f"{run_folder}/quotes"
     query = moving_average_job(spark, lines_stream(spark, folder), prefix, on_error="drop",
-                               delay=REPLAY_DELAY, trigger={"availableNow": True})
+                               delay=REPLAY_DELAY, trigger={"availableNow": True},
+                               state_partitions=replay_partitions(spark))
     _finish(query)
     return read_moving_average_files(spark, prefix)
 
@@ -297,7 +303,7 @@ def rsi_stream_job_query(spark: SparkSession, folder: str, symbol: str = "QZX")
     """Replay quote lines through the RSI job for one symbol; return its final RSI rows."""
     run_folder = new_run_dir(spark, "rsi_stream_job")
     queries, table = rsi_job(spark, lines_stream(spark, folder), symbol, run_folder, delay=REPLAY_DELAY,
-                             trigger={"availableNow": True})
+                             trigger={"availableNow": True}, state_partitions=replay_partitions(spark))
     for query in queries:
         _finish(query)
     return rsi_from_totals(table.latest())
@@ -307,7 +313,8 @@ def top_profit_stream_job_query(spark: SparkSession, folder: str) -> DataFrame:
     """Replay quote lines through the top-profit job; return the final winner per window."""
     run_folder = new_run_dir(spark, "top_profit_stream_job")
     _finish(top_profit_job(spark, lines_stream(spark, folder), run_folder, delay=REPLAY_DELAY,
-                           trigger={"availableNow": True}, print_rows=0))
+                           trigger={"availableNow": True}, print_rows=0,
+                           state_partitions=replay_partitions(spark)))
     return read_winners(spark, run_folder)
 
 
@@ -330,7 +337,7 @@ def rsi_multi_output_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Replay quote lines through the multi-output job; return its RSI output."""
     run_folder = new_run_dir(spark, "rsi_multi_output")
     tables = multi_output_job(spark, lines_stream(spark, folder), run_folder, delay=REPLAY_DELAY,
-                              trigger={"availableNow": True})
+                              trigger={"availableNow": True}, state_partitions=replay_partitions(spark))
     return tables["rsi"].latest()
 
 

@@ -43,6 +43,15 @@ def stream_conf(spark: SparkSession, settings: dict[str, str] | None) -> Iterato
                 spark.conf.set(k, v)
 
 
+def replay_partitions(spark: SparkSession) -> int:
+    """State partitions for a replay: one per core the cluster offers.
+
+    The number is fixed in the checkpoint when a stream first starts, so it is
+    chosen from the cluster rather than from a batch-tuned shuffle setting.
+    """
+    return spark.sparkContext.defaultParallelism
+
+
 def start(writer, trigger: dict | None = None, spark: SparkSession | None = None,
           state_partitions: int | None = None) -> StreamingQuery:
     """Start a DataStreamWriter with a trigger (``{"availableNow": True}`` by default)."""

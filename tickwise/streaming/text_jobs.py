@@ -12,7 +12,7 @@ from tickwise.session import new_run_dir
 from tickwise.sources.lines import socket_lines
 from tickwise.sources.tables import stream_table
 from tickwise.streaming.bar_streams import REPLAY_DELAY
-from tickwise.streaming.runner import VersionedTable, show_batch, start, update_to_table
+from tickwise.streaming.runner import VersionedTable, replay_partitions, show_batch, start, update_to_table
 
 
 def text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
@@ -124,7 +124,8 @@ def running_word_count_job_query(spark: SparkSession, folder: str) -> DataFrame:
     """Replay text lines through the running word count; return the final counts."""
     run_folder = new_run_dir(spark, "running_word_count")
     _finish(running_word_count_job(spark, text_stream(spark, folder).select("value"), run_folder,
-                                   trigger={"availableNow": True}, print_rows=0))
+                                   trigger={"availableNow": True}, print_rows=0,
+                                   state_partitions=replay_partitions(spark)))
     return read_word_counts(spark, run_folder)
 
 
@@ -132,7 +133,8 @@ def token_window_reduce_job_query(spark: SparkSession, folder: str) -> DataFrame
     """Replay text lines through the keyless window reduce; return the final windows."""
     run_folder = new_run_dir(spark, "token_window_reduce")
     query, table = token_window_reduce_job(spark, text_stream(spark, folder).select("ts", "value"), run_folder,
-                                           delay=REPLAY_DELAY, trigger={"availableNow": True}, print_rows=0)
+                                           delay=REPLAY_DELAY, trigger={"availableNow": True}, print_rows=0,
+                                           state_partitions=replay_partitions(spark))
     _finish(query)
     return table.latest()
 
