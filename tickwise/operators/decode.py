@@ -49,11 +49,15 @@ def parse_volume(text: Column) -> Column:
 
 
 def with_snapshot(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``quotes`` (the parsed array) and ``line_ok`` (the line is a good snapshot)."""
+    """Add ``quotes`` (the parsed array) and ``line_ok`` (the line is a good snapshot).
+
+    The parser reads a bare object as a one-element array, so a good line
+    must also open with ``[``; an array holding ``null`` is bad.
+    """
     parsed = lines.withColumn("quotes", F.from_json(F.col(value_col), SNAPSHOT, JSON_OPTIONS))
     quotes = F.col("quotes")
     line_ok = (quotes.isNotNull()
-               & F.json_array_length(F.col(value_col)).isNotNull()
+               & F.col(value_col).rlike(r"^\s*\[")
                & ~F.exists(quotes, lambda q: q.isNull()))
     return parsed.withColumn("line_ok", F.coalesce(line_ok, F.lit(False)))
 
@@ -69,23 +73,34 @@ def _describe(df: DataFrame, what: str) -> Column:
 
 
 def good_lines(lines: DataFrame, on_error: str = "fail", value_col: str = "value") -> DataFrame:
-    """Lines that decode as snapshots, with their ``quotes`` array.
+    """Every line with ``quotes`` set to its parsed array when good and null when bad.
 
-    With ``on_error="fail"`` the query raises at the first bad line.
+    With ``on_error="fail"`` the query raises at the first bad line. Bad
+    lines are blanked rather than filtered: a filter would be pushed below
+    the parse and repeat it for each condition, while exploding a null array
+    simply yields no quotes.
     """
     _check_on_error(on_error)
     parsed = with_snapshot(lines, value_col)
     if on_error == "fail":
-        return parsed.where(_raise_unless(F.col("line_ok"), _describe(parsed, "line")))
-    return parsed.where(F.col("line_ok"))
+        gated = F.when(F.col("line_ok"), F.col("quotes")).otherwise(F.raise_error(_describe(parsed, "line")))
+    else:
+        gated = F.when(F.col("line_ok"), F.col("quotes"))
+    return parsed.withColumn("quotes", gated).drop("line_ok")
 
 
 def exploded_quotes(lines: DataFrame, on_error: str = "fail", keep: Sequence[str] = ("line_id",),
                     value_col: str = "value") -> DataFrame:
-    """One row per quote of every good line: ``keep`` columns, ``position`` (1-based) and ``q``."""
+    """One row per quote of every good line: ``keep`` columns, ``position`` (1-based) and ``q``.
+
+    The outer explode keeps the optimizer from inferring a non-empty-array
+    filter that it would push below, and evaluate on top of, the parse; the
+    placeholder rows it emits for bad and empty lines have no position.
+    """
     kept = [c for c in keep if c in lines.columns]
     return (good_lines(lines, on_error, value_col)
-            .select(*kept, F.posexplode("quotes").alias("pos", "q"))
+            .select(*kept, F.posexplode_outer("quotes").alias("pos", "q"))
+            .where(F.col("pos").isNotNull())
             .select(*kept, (F.col("pos") + 1).cast("int").alias("position"), "q"))
 
 
@@ -143,7 +158,9 @@ def decode_quotes(lines: DataFrame, on_error: str = "fail", keep: Sequence[str]
     quotes = exploded_quotes(lines, on_error, keep, value_col)
     ok = quote_ok(required)
     if on_error == "fail":
-        quotes = quotes.where(_raise_unless(ok, _describe(quotes, "")))
+        # Placeholder rows of empty lines carry no quote; the check must not
+        # depend on the order in which the optimizer evaluates predicates.
+        quotes = quotes.where(_raise_unless(F.col("q").isNull() | ok, _describe(quotes, "")))
     else:
         quotes = quotes.where(ok)
     kept = [c for c in keep if c in lines.columns]
@@ -152,9 +169,15 @@ def decode_quotes(lines: DataFrame, on_error: str = "fail", keep: Sequence[str]
 
 def bad_lines(lines: DataFrame, value_col: str = "value",
               columns: Sequence[str] = ("line_id", "file_name", "value")) -> DataFrame:
-    """Raw lines that are not good snapshots, unchanged."""
-    return with_snapshot(lines, value_col).where(~F.col("line_ok")).select(
-        *[c for c in columns if c in lines.columns])
+    """Raw lines that are not good snapshots, unchanged.
+
+    Each bad line is emitted through a one-element array (none for a good
+    line) so that the parse is not repeated inside a pushed-down filter.
+    """
+    kept = [c for c in columns if c in lines.columns]
+    parsed = with_snapshot(lines, value_col)
+    row = F.struct(*[F.col(c) for c in kept])
+    return parsed.select(F.inline(F.when(~F.col("line_ok"), F.array(row))))
 
 
 def bad_quotes(lines: DataFrame, keep: Sequence[str] = ("line_id",), value_col: str = "value") -> DataFrame:
