@@ -140,6 +140,18 @@ def gain_loss_join(bars: DataFrame, length: str = LENGTH, slide: str | None = SL
     return flatten_window(out)
 
 
+def join_totals(gains: DataFrame, losses: DataFrame,
+                keys: tuple[str, ...] = ("window_start", "window_end", "symbol")) -> DataFrame:
+    """Inner join of separately computed gain and loss totals on window and symbol.
+
+    For callers that already hold the two tables (for example outputs of
+    ``window_gains`` and ``window_losses``). Both sides are keyed one row per
+    (window, symbol), so the join is one-to-one; when one bar table is the
+    source, ``gain_loss_join`` gets the same rows from a single aggregate.
+    """
+    return gains.join(losses, list(keys), "inner").select(*keys, "gain", "loss")
+
+
 def rsi(bars: DataFrame, length: str = LENGTH, slide: str | None = SLIDE, time_col: str = "ts",
         compat: bool = False, periods: int = DEFAULT_PERIODS, keep_window: bool = False) -> DataFrame:
     """Relative strength index per symbol and window with both a gain and a loss.

@@ -56,3 +56,11 @@ def read_window_files(spark: SparkSession, path: str) -> DataFrame:
     symbol = F.regexp_extract("value", r"^\((.*),[^,]*\)$", 1)
     return df.select(F.col("window_end_ms").cast("long").alias("window_end_ms"),
                      symbol.alias("symbol"), F.col("value").alias("line"))
+
+
+def to_console(stream: DataFrame, num_rows: int = 10, checkpoint: str | None = None,
+               output_mode: str = "append"):
+    """A DataStreamWriter printing the first ``num_rows`` rows of every batch."""
+    writer = (stream.writeStream.format("console").option("numRows", num_rows)
+              .option("truncate", "false").outputMode(output_mode))
+    return writer.option("checkpointLocation", checkpoint) if checkpoint else writer

@@ -22,7 +22,7 @@ from tickwise.operators.bars import symbol_filter
 from tickwise.plans.line_queries import GOOD_LINES_SQL, DECIMAL_TEXT_SQL
 from tickwise.schemas import QUOTES
 from tickwise.session import new_run_dir
-from tickwise.sinks.files import read_window_files, window_file_rows, write_window_files
+from tickwise.sinks.files import read_window_files, to_console, window_file_rows, write_window_files
 from tickwise.sources.lines import socket_lines, stream_lines
 from tickwise.sources.tables import stream_table
 from tickwise.streaming.bar_streams import REPLAY_DELAY, winners
@@ -37,19 +37,23 @@ def lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
     return stream_table(spark, folder, "quote_lines", max_files_per_trigger)
 
 
-MS_PER_DAY = 86_400_000
+# State tables are laid out by the hour of the window end: a live batch
+# touches the current hour's windows and reads only that hour's versions,
+# while a replay of a month writes hundreds of folders rather than one per
+# window.
+MS_PER_BUCKET = 3_600_000
 
 
 def _with_window_keys(df: DataFrame) -> DataFrame:
-    """Add ``window_end_ms`` and the coarse ``window_day`` that state tables are laid out by."""
+    """Add ``window_end_ms`` and the hourly ``window_bucket`` that state tables are laid out by."""
     return (df.withColumn("window_end_ms", F.unix_millis("window_end"))
-            .withColumn("window_day", F.floor(F.col("window_end_ms") / MS_PER_DAY).cast("long")))
+            .withColumn("window_bucket", F.floor(F.col("window_end_ms") / MS_PER_BUCKET).cast("long")))
 
 
 def _touched(table: VersionedTable, batch: DataFrame) -> DataFrame:
-    """Latest rows of the windows a batch changed; only their days' folders are read."""
-    touched = batch.select("window_day", "window_end_ms").distinct()
-    return table.latest(table.versions().join(touched, ["window_day", "window_end_ms"], "left_semi"))
+    """Latest rows of the windows a batch changed; only their hours' folders are read."""
+    touched = batch.select("window_bucket", "window_end_ms").distinct()
+    return table.latest(table.versions().join(touched, ["window_bucket", "window_end_ms"], "left_semi"))
 
 
 # Moving average to one file per window --------------------------------------
@@ -72,7 +76,7 @@ def moving_average_job(spark: SparkSession, lines: DataFrame, output_prefix: str
         windowed.moving_average(quotes.select("symbol", "ts", "close").withWatermark("ts", delay),
                                 length, slide))
     table = VersionedTable(spark, f"{output_prefix}_state/table", averages.schema, WINDOW_KEYS,
-                           partition_by=["window_day"])
+                           partition_by=["window_bucket"])
     files = f"{output_prefix}_MovingAverage"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
@@ -131,10 +135,8 @@ def rsi_job(spark: SparkSession, lines: DataFrame, symbol: str, folder: str, len
 
     queries = []
     if print_rows:
-        queries.append(start(
-            lines.select("value").writeStream.format("console").option("numRows", print_rows)
-            .option("truncate", "false").option("checkpointLocation", f"{folder}/lines_checkpoint"),
-            trigger))
+        queries.append(start(to_console(lines.select("value"), print_rows, f"{folder}/lines_checkpoint"),
+                             trigger))
     queries.append(start(update_to_table(totals, table, f"{folder}/checkpoint", report), trigger, spark,
                          state_partitions))
     return queries, table
@@ -166,7 +168,7 @@ def top_profit_job(spark: SparkSession, lines: DataFrame, folder: str, length: s
     averages = _with_window_keys(windowed.average_profit(
         quotes.select(*TIMED).withWatermark("ts", delay), length, slide))
     table = VersionedTable(spark, f"{folder}/averages", averages.schema, WINDOW_KEYS,
-                           partition_by=["window_day"])
+                           partition_by=["window_bucket"])
     best_table = winners_table(spark, folder)
     best_table.create()
 
@@ -174,7 +176,7 @@ def top_profit_job(spark: SparkSession, lines: DataFrame, folder: str, length: s
         best = _with_window_keys(winners(_touched(table, batch))).drop("window_end_ms")
         best_table.write_batch(best, batch_id)
         if print_rows:
-            show_batch(best.drop("window_day").orderBy("window_start"), "most profitable", print_rows)
+            show_batch(best.drop("window_bucket").orderBy("window_start"), "most profitable", print_rows)
 
     writer = update_to_table(averages, table, f"{folder}/checkpoint", refresh)
     return start(writer, trigger or {"processingTime": "15 seconds"}, spark, state_partitions)
@@ -185,12 +187,12 @@ def winners_table(spark: SparkSession, folder: str) -> VersionedTable:
                            T.StructField("window_end", T.TimestampType()),
                            T.StructField("symbol", T.StringType()),
                            T.StructField("avg_profit", T.DoubleType()),
-                           T.StructField("window_day", T.LongType())])
-    return VersionedTable(spark, f"{folder}/winners", schema, ["window_start"], partition_by=["window_day"])
+                           T.StructField("window_bucket", T.LongType())])
+    return VersionedTable(spark, f"{folder}/winners", schema, ["window_start"], partition_by=["window_bucket"])
 
 
 def read_winners(spark: SparkSession, folder: str) -> DataFrame:
-    return winners_table(spark, folder).latest().drop("window_day")
+    return winners_table(spark, folder).latest().drop("window_bucket")
 
 
 # Validation into good and quarantine tables ---------------------------------
