@@ -124,14 +124,12 @@ def rsi_job(spark: SparkSession, lines: DataFrame, symbol: str, folder: str, len
     def report(batch: DataFrame, batch_id: int) -> None:
         if not print_rows:
             return
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         show_batch(batch.where(F.col("gain").isNotNull()).select(*WINDOW_KEYS, "gain"), "gains", print_rows)
         show_batch(batch.where(F.col("loss").isNotNull()).select(*WINDOW_KEYS, "loss"), "losses", print_rows)
         paired = batch.where(F.col("gain").isNotNull() & F.col("loss").isNotNull())
         show_batch(paired.select(*WINDOW_KEYS, "gain", "loss"), "gain and loss", print_rows)
         show_batch(paired.select(*WINDOW_KEYS, rsi_value(F.col("gain"), F.col("loss")).alias("rsi")),
                    "rsi", print_rows)
-        batch.unpersist()
 
     queries = []
     if print_rows:

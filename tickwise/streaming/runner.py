@@ -14,6 +14,7 @@ from __future__ import annotations
 import contextlib
 from collections.abc import Callable, Iterator, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,7 +97,14 @@ class VersionedTable:
         self.write_batch(self.spark.createDataFrame([], self.schema), -1)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one batch's rows; a retry of the same batch replaces them."""
+        """Store one batch's rows; a retry of the same batch replaces them.
+
+        With ``partition_by`` the rows are first clustered by those columns,
+        so each folder of a batch gets one file however many state
+        partitions produced its rows, rather than one file per partition.
+        """
+        if self.partition_by:
+            rows = rows.repartition(*self.partition_by)
         (rows.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.partition_by, BATCH_COL).parquet(self.path))
@@ -121,13 +129,21 @@ def update_to_table(stream: DataFrame, table: VersionedTable, checkpoint: str,
     """A DataStreamWriter storing an update-mode stream into ``table``.
 
     ``on_batch`` runs after the batch is stored, for refreshes and printing.
+    A batch used twice is persisted first, so the stateful plan behind it
+    runs once rather than once per use.
     """
     table.create()
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id)
-        if on_batch is not None:
+        if on_batch is None:
+            table.write_batch(batch, batch_id)
+            return
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            table.write_batch(batch, batch_id)
             on_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     return (stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .foreachBatch(store))
