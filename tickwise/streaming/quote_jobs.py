@@ -53,7 +53,8 @@ def _with_window_keys(df: DataFrame) -> DataFrame:
 def _touched(table: VersionedTable, batch: DataFrame) -> DataFrame:
     """Latest rows of the windows a batch changed; only their hours' folders are read."""
     touched = batch.select("window_bucket", "window_end_ms").distinct()
-    return table.latest(table.versions().join(touched, ["window_bucket", "window_end_ms"], "left_semi"))
+    versions = table.versions_in(touched)
+    return table.latest(versions.join(touched, ["window_bucket", "window_end_ms"], "left_semi"))
 
 
 # Moving average to one file per window --------------------------------------

@@ -22,6 +22,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COL = "batch"
 
+# A refresh lists at most this many folders of the first partition column by
+# path; a batch that touches more reads the whole table, pruned by a filter.
+MAX_LISTED_FOLDERS = 512
+
 
 @contextlib.contextmanager
 def stream_conf(spark: SparkSession, settings: dict[str, str] | None) -> Iterator[None]:
@@ -112,6 +116,25 @@ class VersionedTable:
     def versions(self) -> DataFrame:
         return self.spark.read.schema(self._full_schema()).parquet(self.path)
 
+    def versions_in(self, values: DataFrame) -> DataFrame:
+        """Versions whose first partition column takes a value found in ``values``.
+
+        Only the folders of those values are listed and read, so refreshing
+        a live stream's latest windows costs the same after a year as on
+        its first day. ``values`` is small (for example the hours a batch
+        touched); if it holds more than ``MAX_LISTED_FOLDERS`` distinct
+        values, the whole table is read and filtered instead.
+        """
+        column = self.partition_by[0]
+        found = [r[0] for r in values.select(column).distinct().limit(MAX_LISTED_FOLDERS + 1).collect()]
+        if len(found) > MAX_LISTED_FOLDERS or any(v is None for v in found):
+            return self.versions().join(values.select(column).distinct(), column, "left_semi")
+        if not found:
+            return self.spark.createDataFrame([], self._full_schema())
+        folders = ",".join(str(v) for v in sorted(found))
+        return (self.spark.read.schema(self._full_schema()).option("basePath", self.path)
+                .parquet(f"{self.path.rstrip('/')}/{column}={{{folders}}}"))
+
     def latest(self, versions: DataFrame | None = None) -> DataFrame:
         """Each key's row from the latest batch that emitted it."""
         versions = self.versions() if versions is None else versions
