@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -75,3 +77,32 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+@contextlib.contextmanager
+def temporary_conf(spark: SparkSession, settings: dict[str, str] | None) -> Iterator[None]:
+    """Apply session settings for the duration of a block, then restore them."""
+    settings = settings or {}
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def folder_listing(spark: SparkSession) -> contextlib.AbstractContextManager[None]:
+    """Settings for reading a dataset laid out in thousands of partition folders.
+
+    Spark lists many folders with a job of one task per folder by default;
+    for small folders the task overhead dominates. Two listing tasks per
+    core keep the listing spread over the cluster at any size. A read lists
+    its files when the DataFrame is created, so wrap only that call.
+    """
+    tasks = max(2 * spark.sparkContext.defaultParallelism, 16)
+    return temporary_conf(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})

@@ -12,7 +12,7 @@ holds back others.
 from __future__ import annotations
 
 import contextlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tickwise.session import folder_listing, temporary_conf
+
 BATCH_COL = "batch"
 
 # A refresh lists at most this many folders of the first partition column by
@@ -27,25 +29,13 @@ BATCH_COL = "batch"
 MAX_LISTED_FOLDERS = 512
 
 
-@contextlib.contextmanager
-def stream_conf(spark: SparkSession, settings: dict[str, str] | None) -> Iterator[None]:
+def stream_conf(spark: SparkSession, settings: dict[str, str] | None):
     """Apply session settings while a stream starts; the stream keeps its own copy.
 
     Used for ``spark.sql.shuffle.partitions``, which fixes the number of
     state partitions when a checkpoint is first created.
     """
-    settings = settings or {}
-    old = {k: spark.conf.get(k, None) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+    return temporary_conf(spark, settings)
 
 
 def replay_partitions(spark: SparkSession) -> int:
@@ -114,7 +104,8 @@ class VersionedTable:
          .partitionBy(*self.partition_by, BATCH_COL).parquet(self.path))
 
     def versions(self) -> DataFrame:
-        return self.spark.read.schema(self._full_schema()).parquet(self.path)
+        with folder_listing(self.spark):
+            return self.spark.read.schema(self._full_schema()).parquet(self.path)
 
     def versions_in(self, values: DataFrame) -> DataFrame:
         """Versions whose first partition column takes a value found in ``values``.
@@ -132,8 +123,9 @@ class VersionedTable:
         if not found:
             return self.spark.createDataFrame([], self._full_schema())
         folders = ",".join(str(v) for v in sorted(found))
-        return (self.spark.read.schema(self._full_schema()).option("basePath", self.path)
-                .parquet(f"{self.path.rstrip('/')}/{column}={{{folders}}}"))
+        with folder_listing(self.spark):
+            return (self.spark.read.schema(self._full_schema()).option("basePath", self.path)
+                    .parquet(f"{self.path.rstrip('/')}/{column}={{{folders}}}"))
 
     def latest(self, versions: DataFrame | None = None) -> DataFrame:
         """Each key's row from the latest batch that emitted it."""
