@@ -30,6 +30,8 @@ CASES = [
     ("gain_bars", None),
     ("loss_bars", None),
     ("formatted_profit", None),
+    ("window_reduce_max", ["window_start"]),
+    ("bar_arrival_lag", ["symbol", "day"]),
 ]
 
 

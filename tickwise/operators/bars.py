@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.functions.numbers import profit_text
+from tickwise.functions.windows import duration_seconds
 
 
 def symbol_filter(df: DataFrame, symbol: str, symbol_col: str = "symbol") -> DataFrame:
@@ -69,3 +70,21 @@ def formatted_profit(bars: DataFrame) -> DataFrame:
     return (bars.where(F.col("open").isNotNull() & F.col("close").isNotNull())
             .select("symbol", "ts", delta.cast("double").alias("delta"),
                     profit_text(delta).alias("profit_text")))
+
+
+def arrival_lag(bars: DataFrame, threshold: str = "5 minutes", time_col: str = "ts",
+                arrival_col: str = "received_at") -> DataFrame:
+    """How promptly each symbol's bars landed, per UTC day of bar time.
+
+    Columns: ``symbol, day, bars, late_bars, max_lag_seconds``, where a bar
+    is late when it landed more than ``threshold`` after its bar time and
+    the lag is ``received_at - ts``. Every bar counts, repeats included.
+    One partial-then-final aggregate, so a hot symbol is combined map-side.
+    """
+    lag_us = F.unix_micros(arrival_col) - F.unix_micros(time_col)
+    limit_us = F.lit(duration_seconds(threshold) * 1_000_000)
+    return (bars.select("symbol", F.to_date(time_col).alias("day"), lag_us.alias("lag_us"))
+            .groupBy("symbol", "day")
+            .agg(F.count(F.lit(1)).alias("bars"),
+                 F.count_if(F.col("lag_us") > limit_us).alias("late_bars"),
+                 (F.max("lag_us") / F.lit(1_000_000.0)).alias("max_lag_seconds")))

@@ -15,16 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.windows import flatten_window
-
-_UNITS = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600,
-          "day": 86400, "days": 86400}
-
-
-def duration_seconds(text: str) -> int:
-    """Whole seconds in a duration such as '10 seconds' or '5 minutes'."""
-    amount, unit = text.split()
-    return int(amount) * _UNITS[unit.lower()]
+from tickwise.functions.windows import duration_seconds, flatten_window
 
 
 def window_reduce(df: DataFrame, partials: dict[str, Column], merges: dict[str, Callable[[Column], Column]],

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from tickwise.operators import bars as bar_ops
-from tickwise.operators import windowed
+from tickwise.operators import panes, windowed
 from tickwise.sources.tables import read_table
 
 HEAVY_SYMBOL = "QZX"
@@ -147,6 +149,23 @@ def formatted_profit(spark: SparkSession, folder: str) -> DataFrame:
     return bar_ops.formatted_profit(_bars(spark, folder, "symbol", "ts", "open", "close"))
 
 
+def window_reduce_max(spark: SparkSession, folder: str) -> DataFrame:
+    """Highest close over all symbols per 10-second window sliding by 6 seconds.
+
+    The keyless pane reduce with a merge that is not a sum: each bar is
+    reduced once into its 2-second pane, and panes merge into the windows
+    holding them. Bars without a close are ignored.
+    """
+    bars = _bars(spark, folder, "ts", "close").where(F.col("close").isNotNull())
+    return panes.window_reduce(bars, {"max_close": F.max(F.col("close").cast("double"))},
+                               {"max_close": F.max}, "10 seconds", "6 seconds")
+
+
+def bar_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol and day: bars, bars that landed over 5 minutes late, and the longest lag."""
+    return bar_ops.arrival_lag(_bars(spark, folder, "symbol", "ts", "received_at"))
+
+
 # Reference SQL (DuckDB) over the same tables registered as views by name.
 # Window starts are epoch microseconds: a bar at t lies in the windows starting
 # at floor(t / slide) * slide - i * slide for i below length / slide.
@@ -377,3 +396,19 @@ SELECT symbol, make_timestamp(epoch_us(ts)) AS ts, CAST(close - open AS DOUBLE)
        regexp_replace(printf('%.4f', CAST(close - open AS DOUBLE)), '^(-?)0[.]', '\\1.') AS profit_text
 FROM quote_bars WHERE open IS NOT NULL AND close IS NOT NULL
 """
+
+WINDOW_REDUCE_MAX_SQL = """
+WITH w AS (
+  SELECT close, epoch_us(ts) AS us, (epoch_us(ts) // 6000000 - i) * 6000000 AS ws
+  FROM quote_bars, range(2) t(i) WHERE close IS NOT NULL)
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 10000000) AS window_end,
+       CAST(max(close) AS DOUBLE) AS max_close
+FROM w WHERE ws + 10000000 > us GROUP BY ws
+"""
+
+BAR_ARRIVAL_LAG_SQL = """
+SELECT symbol, CAST(ts AS DATE) AS day, count(*) AS bars,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(ts) > 300000000) AS late_bars,
+       max(epoch_us(received_at) - epoch_us(ts)) / 1000000.0 AS max_lag_seconds
+FROM quote_bars GROUP BY symbol, CAST(ts AS DATE)
+"""

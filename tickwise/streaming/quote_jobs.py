@@ -32,7 +32,7 @@ TIMED = ("symbol", "ts", "open", "close")
 WINDOW_KEYS = ["window_start", "symbol"]
 
 
-def lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landed ``quote_lines`` replayed as a stream of lines."""
     return stream_table(spark, folder, "quote_lines", max_files_per_trigger)
 

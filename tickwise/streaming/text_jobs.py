@@ -15,7 +15,7 @@ from tickwise.streaming.bar_streams import REPLAY_DELAY
 from tickwise.streaming.runner import VersionedTable, replay_partitions, show_batch, start, update_to_table
 
 
-def text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landed ``text_lines`` replayed as a stream."""
     return stream_table(spark, folder, "text_lines", max_files_per_trigger)
 
