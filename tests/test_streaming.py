@@ -114,7 +114,7 @@ def test_stream_restart_gives_batch_result(spark, sf001, scratch):
     folder = os.path.join(scratch, "run")
 
     def replay():
-        stream = bar_streams.bars_stream(spark, os.path.join(scratch, "tables"))
+        stream = bar_streams.bars_stream(spark, os.path.join(scratch, "tables"), max_files_per_trigger=1)
         return bar_streams.run_windowed(spark, bar_streams.moving_average_stream(stream),
                                         ["window_start", "symbol"], folder)
 
@@ -147,7 +147,9 @@ def test_late_bars_are_dropped_not_double_counted(spark, scratch):
         src = glob.glob(os.path.join(scratch, f"p{i}", "*.parquet"))[0]
         os.link(src, os.path.join(tables, f"part-{i}.parquet"))
         os.utime(os.path.join(tables, f"part-{i}.parquet"), (1000 + i, 1000 + i))
-    stream = bar_streams.bars_stream(spark, os.path.join(scratch, "tables"), delay="30 minutes")
+    # One file per batch, so each file's bars arrive after the previous watermark.
+    stream = bar_streams.bars_stream(spark, os.path.join(scratch, "tables"), delay="30 minutes",
+                                     max_files_per_trigger=1)
     out = bar_streams.run_windowed(spark, bar_streams.moving_average_stream(stream),
                                    ["window_start", "symbol"], os.path.join(scratch, "run"))
     got = {r.window_start.strftime("%H:%M"): r.avg_close for r in out.result().collect()}
@@ -196,3 +198,22 @@ def test_versioned_table_keeps_latest_per_key(spark, scratch):
     table.write_batch(spark.createDataFrame([("a", 2)], schema), 1)
     table.write_batch(spark.createDataFrame([("a", 3)], schema), 1)
     assert sorted(table.latest().collect()) == [("a", 3), ("b", 1)]
+
+
+def test_versioned_table_folders_and_pruned_reads(spark, scratch, monkeypatch):
+    from tickwise.streaming import runner
+
+    rows = spark.range(40).select((F.col("id") % 5).alias("bucket"), F.col("id").alias("key"),
+                                  (F.col("id") * 1.5).alias("value"))
+    table = VersionedTable(spark, os.path.join(scratch, "t"), rows.schema, ["key"], partition_by=["bucket"])
+    table.write_batch(rows.repartition(8), 0)
+    table.write_batch(rows.where("key < 10").select("bucket", "key", (F.col("value") + 1).alias("value")), 1)
+    for folder in glob.glob(os.path.join(scratch, "t", "bucket=*", "batch=*")):
+        assert len([f for f in os.listdir(folder) if f.endswith(".parquet")]) == 1
+
+    wanted = spark.createDataFrame([(1,), (3,)], "bucket long")
+    expected = sorted(table.latest(table.versions().where("bucket IN (1, 3)")).collect())
+    assert sorted(table.latest(table.versions_in(wanted)).collect()) == expected
+    monkeypatch.setattr(runner, "MAX_LISTED_FOLDERS", 1)
+    assert sorted(table.latest(table.versions_in(wanted)).collect()) == expected
+    assert table.versions_in(wanted.limit(0)).count() == 0

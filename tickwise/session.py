@@ -12,8 +12,12 @@ from pyspark.sql import SparkSession
 
 # Settings every job in this package relies on. Window bounds and parsed quote
 # times are UTC; adaptive execution coalesces small shuffles and splits skewed
-# partitions at run time.
+# partitions at run time. Stream state lives in RocksDB on local disk, not on
+# the JVM heap, and each batch checkpoints only its changes.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -38,6 +42,17 @@ def build_session(app_name: str = "tickwise", master: str | None = None,
     return builder.getOrCreate()
 
 
+def output_tasks(spark: SparkSession) -> int:
+    """Tasks for writing a small result spread over many folders.
+
+    The cost of such a write is one file per folder, not the rows, so it is
+    spread over at least two tasks per core; adaptive execution would
+    otherwise coalesce the small shuffle into one task writing every folder
+    in turn.
+    """
+    return max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     sc = spark.sparkContext
     current = sc.getCheckpointDir()

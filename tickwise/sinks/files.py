@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.numbers import java_double_text
-from tickwise.session import folder_listing
+from tickwise.session import folder_listing, output_tasks
 
 
 def pair_line(key: Column, value: Column) -> Column:
@@ -37,14 +37,10 @@ def write_window_files(rows: DataFrame, path: str, tasks: int | None = None) ->
 
     ``rows`` has ``window_end_ms`` and ``line``. A window holds one line per
     symbol, so one task per window stays small however hot a symbol is. The
-    task count is explicit because writing a file per window is the cost here:
-    adaptive execution would otherwise coalesce the small shuffle into one
-    task that writes every window's file in turn.
+    task count is explicit (``output_tasks``) because writing a file per
+    window is the cost here, not the rows.
     """
-    if tasks is None:
-        spark = rows.sparkSession
-        tasks = max(2 * spark.sparkContext.defaultParallelism,
-                    int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = tasks or output_tasks(rows.sparkSession)
     (rows.select("window_end_ms", F.col("line").alias("value"))
      .repartition(tasks, "window_end_ms")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

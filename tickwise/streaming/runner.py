@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwise.session import folder_listing, temporary_conf
+from tickwise.session import folder_listing, output_tasks, temporary_conf
 
 BATCH_COL = "batch"
 
@@ -93,12 +93,13 @@ class VersionedTable:
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch's rows; a retry of the same batch replaces them.
 
-        With ``partition_by`` the rows are first clustered by those columns,
-        so each folder of a batch gets one file however many state
-        partitions produced its rows, rather than one file per partition.
+        With ``partition_by`` the rows are first clustered by those columns
+        over ``output_tasks``, so each folder of a batch gets one file however
+        many state partitions produced its rows, and the folders are written
+        in parallel.
         """
         if self.partition_by:
-            rows = rows.repartition(*self.partition_by)
+            rows = rows.repartition(output_tasks(self.spark), *self.partition_by)
         (rows.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.partition_by, BATCH_COL).parquet(self.path))
