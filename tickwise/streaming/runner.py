@@ -49,9 +49,16 @@ def replay_partitions(spark: SparkSession) -> int:
 
 def start(writer, trigger: dict | None = None, spark: SparkSession | None = None,
           state_partitions: int | None = None) -> StreamingQuery:
-    """Start a DataStreamWriter with a trigger (``{"availableNow": True}`` by default)."""
+    """Start a DataStreamWriter with a trigger (``{"availableNow": True}`` by default).
+
+    A run that drains what has landed and stops (``availableNow``) skips the
+    extra batches that only move the watermark: update-mode outputs do not
+    change in them, and the next run evicts expired state instead.
+    """
     trigger = trigger or {"availableNow": True}
-    settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else None
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    if trigger.get("availableNow"):
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
     with stream_conf(spark, settings) if spark is not None else contextlib.nullcontext():
         return writer.trigger(**trigger).start()
 
