@@ -33,7 +33,8 @@ def stream_conf(spark: SparkSession, settings: dict[str, str] | None):
     """Apply session settings while a stream starts; the stream keeps its own copy.
 
     Used for ``spark.sql.shuffle.partitions``, which fixes the number of
-    state partitions when a checkpoint is first created.
+    state partitions when a checkpoint is first created, and for settings a
+    query reads when it starts.
     """
     return temporary_conf(spark, settings)
 
