@@ -217,3 +217,23 @@ def test_versioned_table_folders_and_pruned_reads(spark, scratch, monkeypatch):
     monkeypatch.setattr(runner, "MAX_LISTED_FOLDERS", 1)
     assert sorted(table.latest(table.versions_in(wanted)).collect()) == expected
     assert table.versions_in(wanted.limit(0)).count() == 0
+
+
+def test_moving_average_job_by_arrival_time(spark, scratch):
+    inbox, prefix = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    _write_files(inbox, [0, 1, 4])
+    lines = stream_lines(spark, inbox, max_files_per_trigger=1, with_arrival=True)
+    query = quote_jobs.moving_average_job(spark, lines, prefix, on_error="drop", delay="3650 days",
+                                          trigger={"availableNow": True}, time_col="arrived_at")
+    query.awaitTermination()
+    assert query.exception() is None
+    got = {(r.window_start, r.symbol): r.avg_close
+           for r in quote_jobs.read_moving_average_files(spark, prefix).collect()}
+
+    batch = spark.read.text(inbox).select(F.col("_metadata.file_modification_time").alias("arrived_at"), "value")
+    quotes = decode.decode_quotes(batch, "drop", keep=("arrived_at",))
+    want = {(r.window_start, r.symbol): r.avg_close
+            for r in windowed.moving_average(quotes, time_col="arrived_at").collect()}
+    assert got == want
+    # File 4 holds a quote stamped 10:01 that arrived last; by arrival it is not late.
+    assert any(symbol == "AAA" and value > 20 for (_, symbol), value in got.items())

@@ -59,10 +59,26 @@ def _touched(table: VersionedTable, batch: DataFrame) -> DataFrame:
 
 # Moving average to one file per window --------------------------------------
 
+def timed_quotes(lines: DataFrame, on_error: str, prices: tuple[str, ...], time_col: str = "ts") -> DataFrame:
+    """Decoded quotes as ``symbol, <time_col>, <prices>``, timed by quote or by arrival.
+
+    With ``time_col="ts"`` a quote needs a valid timestamp of its own; any
+    other ``time_col`` is a column of the lines (``arrived_at``: the file's
+    modification time or the socket's receive time) carried onto each quote,
+    and the quote's own timestamp is not needed.
+    """
+    if time_col == "ts":
+        quotes = decode.decode_quotes(lines, on_error, keep=(), required=("symbol", *prices, "ts"))
+    else:
+        quotes = decode.decode_quotes(lines, on_error, keep=(time_col,), required=("symbol", *prices))
+    return quotes.select("symbol", time_col, *prices)
+
+
 def moving_average_job(spark: SparkSession, lines: DataFrame, output_prefix: str, on_error: str = "fail",
                        length: str = windowed.LENGTH, slide: str = windowed.SLIDE,
                        delay: str = "10 minutes", trigger: dict | None = None,
-                       checkpoint: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+                       checkpoint: str | None = None, state_partitions: int | None = None,
+                       time_col: str = "ts") -> StreamingQuery:
     """Mean close per symbol and sliding window, written as one text file per window.
 
     Files go to ``<output_prefix>_MovingAverage/window_end_ms=<ms>/`` with
@@ -70,12 +86,12 @@ def moving_average_job(spark: SparkSession, lines: DataFrame, output_prefix: str
     changed are rewritten, each replaced whole, so a restart from the
     checkpoint neither duplicates nor loses a window's file. A quote needs a
     symbol, a numeric close and a valid timestamp; with ``on_error="fail"``
-    a bad line or quote stops the job.
+    a bad line or quote stops the job. ``time_col="arrived_at"`` windows
+    quotes by when their line arrived instead (see ``timed_quotes``).
     """
-    quotes = decode.decode_quotes(lines, on_error, keep=(), required=("symbol", "close", "ts"))
+    quotes = timed_quotes(lines, on_error, ("close",), time_col)
     averages = _with_window_keys(
-        windowed.moving_average(quotes.select("symbol", "ts", "close").withWatermark("ts", delay),
-                                length, slide))
+        windowed.moving_average(quotes.withWatermark(time_col, delay), length, slide, time_col=time_col))
     table = VersionedTable(spark, f"{output_prefix}_state/table", averages.schema, WINDOW_KEYS,
                            partition_by=["window_bucket"])
     files = f"{output_prefix}_MovingAverage"
@@ -89,10 +105,14 @@ def moving_average_job(spark: SparkSession, lines: DataFrame, output_prefix: str
 
 
 def run_moving_average_job(spark: SparkSession, input_folder: str, output_prefix: str,
-                           on_error: str = "fail", trigger: dict | None = None) -> StreamingQuery:
-    """Entry point: watch ``input_folder`` for snapshot files, write window files under ``output_prefix``."""
-    return moving_average_job(spark, stream_lines(spark, input_folder, with_arrival=False),
-                              output_prefix, on_error, trigger=trigger)
+                           on_error: str = "fail", trigger: dict | None = None,
+                           time_col: str = "ts") -> StreamingQuery:
+    """Entry point: watch ``input_folder`` for snapshot files, write window files under ``output_prefix``.
+
+    ``time_col="arrived_at"`` windows quotes by their file's modification time.
+    """
+    lines = stream_lines(spark, input_folder, with_arrival=time_col != "ts")
+    return moving_average_job(spark, lines, output_prefix, on_error, trigger=trigger, time_col=time_col)
 
 
 def read_moving_average_files(spark: SparkSession, output_prefix: str, length: str = windowed.LENGTH) -> DataFrame:
@@ -108,18 +128,20 @@ def read_moving_average_files(spark: SparkSession, output_prefix: str, length: s
 
 def rsi_job(spark: SparkSession, lines: DataFrame, symbol: str, folder: str, length: str = "600 seconds",
             slide: str = "300 seconds", delay: str = "10 minutes", trigger: dict | None = None,
-            print_rows: int = 10, state_partitions: int | None = None) -> tuple[list[StreamingQuery], VersionedTable]:
+            print_rows: int = 10, state_partitions: int | None = None,
+            time_col: str = "ts") -> tuple[list[StreamingQuery], VersionedTable]:
     """Windowed gain, loss and RSI of one symbol, printing each stage every batch.
 
     One conditional aggregate yields gains, losses, their pairing and the
     RSI, so no stream-stream join is needed and a window with only gains so
     far is not held back. Prints the first ``print_rows`` raw lines, gains,
-    losses, joined pairs and RSI rows of each batch.
+    losses, joined pairs and RSI rows of each batch. ``time_col="arrived_at"``
+    windows quotes by when their line arrived (see ``timed_quotes``).
     """
     trigger = trigger or {"processingTime": "60 seconds"}
-    quotes = decode.decode_quotes(lines, "drop", keep=(), required=("symbol", "open", "close", "ts"))
-    bars = symbol_filter(quotes.select(*TIMED), symbol).withWatermark("ts", delay)
-    totals = windowed.flatten_window(windowed.gain_loss_totals(bars, length, slide))
+    quotes = timed_quotes(lines, "drop", ("open", "close"), time_col)
+    bars = symbol_filter(quotes, symbol).withWatermark(time_col, delay)
+    totals = windowed.flatten_window(windowed.gain_loss_totals(bars, length, slide, time_col=time_col))
     table = VersionedTable(spark, f"{folder}/table", totals.schema, WINDOW_KEYS)
 
     def report(batch: DataFrame, batch_id: int) -> None:
@@ -147,9 +169,13 @@ def rsi_from_totals(totals: DataFrame) -> DataFrame:
 
 
 def run_rsi_job(spark: SparkSession, host: str, port: int, folder: str, symbol: str = "MSFT",
-                length: str = "600 seconds", slide: str = "300 seconds") -> StreamingQuery:
-    """Entry point: quote lines from a socket, RSI of ``symbol`` every 60 seconds."""
-    return rsi_job(spark, socket_lines(spark, host, port), symbol, folder, length, slide)[0][-1]
+                length: str = "600 seconds", slide: str = "300 seconds", time_col: str = "ts") -> StreamingQuery:
+    """Entry point: quote lines from a socket, RSI of ``symbol`` every 60 seconds.
+
+    ``time_col="arrived_at"`` windows quotes by when the socket received them.
+    """
+    return rsi_job(spark, socket_lines(spark, host, port), symbol, folder, length, slide,
+                   time_col=time_col)[0][-1]
 
 
 # Most profitable symbol per window ------------------------------------------
