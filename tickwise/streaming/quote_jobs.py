@@ -182,16 +182,18 @@ def run_rsi_job(spark: SparkSession, host: str, port: int, folder: str, symbol:
 
 def top_profit_job(spark: SparkSession, lines: DataFrame, folder: str, length: str = windowed.LENGTH,
                    slide: str = windowed.SLIDE, delay: str = "10 minutes", trigger: dict | None = None,
-                   print_rows: int = 20, state_partitions: int | None = None) -> StreamingQuery:
+                   print_rows: int = 20, state_partitions: int | None = None,
+                   time_col: str = "ts") -> StreamingQuery:
     """The symbol with the greatest mean profit per window, printed as windows change.
 
     State holds mean profit per (window, symbol). After each batch the
     winners of the windows it changed are recomputed from their latest rows,
     stored as a new version in ``folder``/winners and printed.
+    ``time_col="arrived_at"`` windows quotes by when their line arrived.
     """
-    quotes = decode.decode_quotes(lines, "drop", keep=(), required=("symbol", "open", "close", "ts"))
+    quotes = timed_quotes(lines, "drop", ("open", "close"), time_col)
     averages = _with_window_keys(windowed.average_profit(
-        quotes.select(*TIMED).withWatermark("ts", delay), length, slide))
+        quotes.withWatermark(time_col, delay), length, slide, time_col=time_col))
     table = VersionedTable(spark, f"{folder}/averages", averages.schema, WINDOW_KEYS,
                            partition_by=["window_bucket"])
     best_table = winners_table(spark, folder)
