@@ -328,6 +328,17 @@ def moving_average_job_query(spark: SparkSession, folder: str) -> DataFrame:
     return read_moving_average_files(spark, prefix)
 
 
+def arrival_moving_average_job_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay quote lines through the moving-average job windowed by arrival time; read its files."""
+    run_folder = new_run_dir(spark, "arrival_moving_average_job")
+    prefix = f"{run_folder}/quotes"
+    query = moving_average_job(spark, lines_stream(spark, folder), prefix, on_error="drop",
+                               delay=REPLAY_DELAY, trigger={"availableNow": True},
+                               state_partitions=replay_partitions(spark), time_col="arrived_at")
+    _finish(query)
+    return read_moving_average_files(spark, prefix)
+
+
 def rsi_stream_job_query(spark: SparkSession, folder: str, symbol: str = "QZX") -> DataFrame:
     """Replay quote lines through the RSI job for one symbol; return its final RSI rows."""
     run_folder = new_run_dir(spark, "rsi_stream_job")
@@ -395,6 +406,14 @@ SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 600000000) AS win
 FROM w GROUP BY ws, symbol
 """
 
+ARRIVAL_MOVING_AVERAGE_JOB_SQL = GOOD_LINES_SQL + f""",
+w AS (SELECT symbol, CAST(close_text AS DOUBLE) AS close, (epoch_us(arrived_at) // 300000000 - i) * 300000000 AS ws
+      FROM t, range(2) r(i) WHERE symbol IS NOT NULL AND regexp_matches(close_text, {DECIMAL_TEXT_SQL}))
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 600000000) AS window_end, symbol,
+       sum(close) / count(close) AS avg_close
+FROM w GROUP BY ws, symbol
+"""
+
 RSI_STREAM_JOB_SQL = GOOD_LINES_SQL + f""",
 x AS (
   SELECT symbol, CAST(close_text AS DOUBLE) - CAST(open_text AS DOUBLE) AS delta,
