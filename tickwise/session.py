@@ -33,13 +33,21 @@ def build_session(app_name: str = "tickwise", master: str | None = None,
     """Return a SparkSession with the package defaults applied.
 
     ``master`` is only set when given, so a cluster launcher's choice wins.
+    Unless the caller or the launcher sets ``spark.sql.shuffle.partitions``,
+    it starts at three per core: adaptive execution merges small shuffle
+    partitions at run time but never splits them, so the starting number
+    must be sized for the largest shuffle.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    partitions = "spark.sql.shuffle.partitions"
+    if partitions not in (conf or {}) and not spark.sparkContext.getConf().contains(partitions):
+        spark.conf.set(partitions, str(max(200, 3 * spark.sparkContext.defaultParallelism)))
+    return spark
 
 
 def output_tasks(spark: SparkSession) -> int:
