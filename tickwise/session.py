@@ -50,15 +50,18 @@ def build_session(app_name: str = "tickwise", master: str | None = None,
     return spark
 
 
-def output_tasks(spark: SparkSession) -> int:
+def output_tasks(spark: SparkSession, folders: int | None = None) -> int:
     """Tasks for writing a small result spread over many folders.
 
     The cost of such a write is one file per folder, not the rows, so it is
-    spread over at least two tasks per core; adaptive execution would
-    otherwise coalesce the small shuffle into one task writing every folder
-    in turn.
+    spread over up to two tasks per core; adaptive execution would otherwise
+    coalesce the small shuffle into one task writing every folder in turn.
+    Given the number of ``folders`` to write, no more tasks than folders are
+    used, so a stream batch that rewrites three windows runs three tasks on
+    any cluster.
     """
-    return max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(1, min(tasks, folders)) if folders is not None else tasks
 
 
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:

@@ -32,15 +32,16 @@ def window_file_rows(windowed: DataFrame, key: str = "symbol", value: str = "avg
                            pair_line(F.col(key), F.col(value)).alias("line"))
 
 
-def write_window_files(rows: DataFrame, path: str, tasks: int | None = None) -> None:
+def write_window_files(rows: DataFrame, path: str, windows: int | None = None) -> None:
     """One folder per window end, one text file per folder, rewritten windows replaced.
 
     ``rows`` has ``window_end_ms`` and ``line``. A window holds one line per
     symbol, so one task per window stays small however hot a symbol is. The
     task count is explicit (``output_tasks``) because writing a file per
-    window is the cost here, not the rows.
+    window is the cost here, not the rows; callers that know how many
+    ``windows`` they write (a stream batch) pass it to use no more tasks.
     """
-    tasks = tasks or output_tasks(rows.sparkSession)
+    tasks = output_tasks(rows.sparkSession, windows)
     (rows.select("window_end_ms", F.col("line").alias("value"))
      .repartition(tasks, "window_end_ms")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -97,7 +97,8 @@ def moving_average_job(spark: SparkSession, lines: DataFrame, output_prefix: str
     files = f"{output_prefix}_MovingAverage"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        write_window_files(window_file_rows(_touched(table, batch)), files)
+        windows = batch.select("window_end_ms").distinct().count()
+        write_window_files(window_file_rows(_touched(table, batch)), files, windows)
 
     checkpoint = checkpoint or f"{output_prefix}_state/checkpoint"
     writer = update_to_table(averages, table, checkpoint, refresh)
@@ -201,7 +202,7 @@ def top_profit_job(spark: SparkSession, lines: DataFrame, folder: str, length: s
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         best = _with_window_keys(winners(_touched(table, batch))).drop("window_end_ms")
-        best_table.write_batch(best, batch_id)
+        best_table.write_batch(best, batch_id, folders=batch.select("window_bucket").distinct().count())
         if print_rows:
             show_batch(best.drop("window_bucket").orderBy("window_start"), "most profitable", print_rows)
 

@@ -98,16 +98,21 @@ class VersionedTable:
         """Write an empty version so the table is readable before the first batch."""
         self.write_batch(self.spark.createDataFrame([], self.schema), -1)
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+    def write_batch(self, rows: DataFrame, batch_id: int, folders: int | None = None) -> None:
         """Store one batch's rows; a retry of the same batch replaces them.
 
-        With ``partition_by`` the rows are first clustered by those columns
-        over ``output_tasks``, so each folder of a batch gets one file however
-        many state partitions produced its rows, and the folders are written
-        in parallel.
+        With ``partition_by`` the rows are first clustered by those columns,
+        so each folder of a batch gets one file however many state
+        partitions produced its rows, and the folders are written in
+        parallel by one task each (up to ``output_tasks``). ``folders`` is
+        the number of distinct ``partition_by`` values in ``rows``; it is
+        counted from ``rows`` when not given, so pass it or persist ``rows``.
         """
         if self.partition_by:
-            rows = rows.repartition(output_tasks(self.spark), *self.partition_by)
+            if folders is None:
+                cap = output_tasks(self.spark)
+                folders = rows.select(*self.partition_by).distinct().limit(cap).count()
+            rows = rows.repartition(output_tasks(self.spark, folders), *self.partition_by)
         (rows.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.partition_by, BATCH_COL).parquet(self.path))
@@ -153,13 +158,14 @@ def update_to_table(stream: DataFrame, table: VersionedTable, checkpoint: str,
     """A DataStreamWriter storing an update-mode stream into ``table``.
 
     ``on_batch`` runs after the batch is stored, for refreshes and printing.
-    A batch used twice is persisted first, so the stateful plan behind it
+    A batch used more than once (a refresh, or counting the folders of a
+    partitioned table) is persisted first, so the stateful plan behind it
     runs once rather than once per use.
     """
     table.create()
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if on_batch is None:
+        if on_batch is None and not table.partition_by:
             table.write_batch(batch, batch_id)
             return
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
