@@ -237,3 +237,26 @@ def test_moving_average_job_by_arrival_time(spark, scratch):
     assert got == want
     # File 4 holds a quote stamped 10:01 that arrived last; by arrival it is not late.
     assert any(symbol == "AAA" and value > 20 for (_, symbol), value in got.items())
+
+
+def test_validation_stream_restart_routes_each_line_once(spark, scratch):
+    from tickwise.plans.jobs import read_loaded
+
+    inbox, folder = os.path.join(scratch, "in"), os.path.join(scratch, "run")
+    _write_files(inbox, [0, 1])
+    # Made-up bad input for the test: a truncated line and a quote without a close.
+    with open(os.path.join(inbox, "file_bad.json"), "w") as f:
+        f.write('[{"symbol": "AAA"\n[{"symbol": "BBB", "timestamp": "2024-01-01 10:00:00", "priceData": {"open": "1"}}]\n')
+
+    def run():
+        query = quote_jobs.validation_job(spark, stream_lines(spark, inbox, with_arrival=True), folder)
+        query.awaitTermination()
+        assert query.exception() is None
+        return read_loaded(spark, f"{folder}/routed")
+
+    first = run()
+    assert (first["quotes"].count(), first["bad_lines"].count(), first["bad_quotes"].count()) == (7, 1, 1)
+    _write_files(inbox, [2])
+    again = run()
+    assert (again["quotes"].count(), again["bad_lines"].count(), again["bad_quotes"].count()) == (8, 1, 1)
+    assert again["bad_lines"].first().file_name.endswith("file_bad.json")

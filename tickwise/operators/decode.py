@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickwise.functions.numbers import is_decimal_text, strict_double
 from tickwise.schemas import SNAPSHOT
@@ -108,7 +109,7 @@ DEFAULT_REQUIRED = ("symbol", "open", "close")
 REQUIRED_FIELDS = ("symbol", "ts", "open", "high", "low", "close", "volume")
 
 
-def quote_ok(required: Sequence[str] = DEFAULT_REQUIRED) -> Column:
+def quote_ok(required: Sequence[str] = DEFAULT_REQUIRED, q: Column | None = None) -> Column:
     """A quote is good when every ``required`` field is present and well formed.
 
     Fields are ``symbol``, ``ts`` (a parseable timestamp) and the price
@@ -117,33 +118,40 @@ def quote_ok(required: Sequence[str] = DEFAULT_REQUIRED) -> Column:
     unknown = set(required) - set(REQUIRED_FIELDS)
     if unknown:
         raise ValueError(f"unknown required fields {sorted(unknown)}")
+    q = F.col("q") if q is None else q
     checks = []
     for name in required:
         if name == "symbol":
-            checks.append(F.col("q.symbol").isNotNull())
+            checks.append(q["symbol"].isNotNull())
         elif name == "ts":
-            checks.append(parse_quote_time(F.col("q.timestamp")).isNotNull())
+            checks.append(parse_quote_time(q["timestamp"]).isNotNull())
         elif name == "volume":
-            checks.append(parse_volume(F.col("q.priceData.volume")).isNotNull())
+            checks.append(parse_volume(q["priceData"]["volume"]).isNotNull())
         else:
-            checks.append(is_decimal_text(F.col(f"q.priceData.{name}")))
+            checks.append(is_decimal_text(q["priceData"][name]))
     ok = F.lit(True)
     for check in checks:
         ok = ok & check
     return F.coalesce(ok, F.lit(False))
 
 
+def typed_quote_fields(q: Column | None = None) -> dict[str, Column]:
+    """Typed fields of the quote struct ``q`` (the ``q`` column by default), by output name."""
+    q = F.col("q") if q is None else q
+    prices = q["priceData"]
+    return {
+        "symbol": q["symbol"],
+        "ts": parse_quote_time(q["timestamp"]),
+        "open": strict_double(prices["open"]),
+        "high": strict_double(prices["high"]),
+        "low": strict_double(prices["low"]),
+        "close": strict_double(prices["close"]),
+        "volume": parse_volume(prices["volume"]),
+    }
+
+
 def typed_quote_columns() -> list[Column]:
-    prices = F.col("q.priceData")
-    return [
-        F.col("q.symbol").alias("symbol"),
-        parse_quote_time(F.col("q.timestamp")).alias("ts"),
-        strict_double(prices["open"]).alias("open"),
-        strict_double(prices["high"]).alias("high"),
-        strict_double(prices["low"]).alias("low"),
-        strict_double(prices["close"]).alias("close"),
-        parse_volume(prices["volume"]).alias("volume"),
-    ]
+    return [c.alias(name) for name, c in typed_quote_fields().items()]
 
 
 def decode_quotes(lines: DataFrame, on_error: str = "fail", keep: Sequence[str] = ("line_id",),
@@ -202,3 +210,62 @@ def symbol_quote_counts(lines: DataFrame, value_col: str = "value") -> DataFrame
     quotes = exploded_quotes(lines, "drop", (), value_col)
     return (quotes.select(F.col("q.symbol").alias("symbol")).where(F.col("symbol").isNotNull())
             .groupBy("symbol").agg(F.count(F.lit(1)).alias("quotes")))
+
+
+# Routing every line in one pass ------------------------------------------------
+
+ROUTED_KINDS = ("quotes", "bad_lines", "bad_quotes")
+ROUTED_COLUMNS = {
+    "quotes": ("line_id", "position", "symbol", "ts", "open", "high", "low", "close", "volume"),
+    "bad_lines": ("line_id", "file_name", "value"),
+    "bad_quotes": ("line_id", "position", "symbol"),
+}
+_ROW_TYPES = (("kind", T.StringType()), ("position", T.IntegerType()), ("symbol", T.StringType()),
+              ("ts", T.TimestampType()), ("open", T.DoubleType()), ("high", T.DoubleType()),
+              ("low", T.DoubleType()), ("close", T.DoubleType()), ("volume", T.LongType()))
+
+
+def route_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """Every line decoded once into the rows of all three load tables, tagged by ``kind``.
+
+    A bad line gives one ``bad_lines`` row (its ``line_id``, ``file_name``
+    and raw ``value``); each quote of a good line gives a ``quotes`` row
+    (typed fields) or, when its symbol, open or close is missing or
+    malformed, a ``bad_quotes`` row (its position and symbol). Columns are
+    ``kind``, ``line_id``, ``file_name``, ``value`` and the quote columns;
+    fields a kind does not use are null. One projection and one generator:
+    a job writes all three tables from a single scan and parse, without
+    persisting the parsed lines.
+    """
+    parsed = with_snapshot(lines, value_col)
+
+    def routed_quote(q: Column, i: Column) -> Column:
+        good = quote_ok(q=q)
+        typed = typed_quote_fields(q)
+        fields = {"kind": F.when(good, F.lit("quotes")).otherwise(F.lit("bad_quotes")),
+                  "position": (i + 1).cast("int"), "symbol": q["symbol"]}
+        fields.update({name: F.when(good, typed[name]) for name in ("ts", "open", "high", "low", "close", "volume")})
+        return F.struct(*[fields[name].cast(kind).alias(name) for name, kind in _ROW_TYPES])
+
+    bad_line = F.array(F.struct(*[(F.lit("bad_lines") if name == "kind" else F.lit(None)).cast(kind).alias(name)
+                                  for name, kind in _ROW_TYPES]))
+    rows = F.when(F.col("line_ok"), F.transform("quotes", routed_quote)).otherwise(bad_line)
+    kept = [c for c in ("line_id", "file_name") if c in lines.columns]
+    out = parsed.select(*kept, F.col(value_col).alias("value"), F.inline(rows))
+    is_bad_line = F.col("kind") == "bad_lines"
+    return out.select("kind", *[c for c in ("line_id",) if c in out.columns],
+                      *[F.when(is_bad_line, F.col(c)).alias(c) for c in ("file_name", "value") if c in out.columns],
+                      *[name for name, _ in _ROW_TYPES[1:]])
+
+
+def routed_schema() -> T.StructType:
+    """Schema of ``route_lines`` output, for reading stored routed rows back."""
+    fields = [T.StructField("kind", T.StringType()), T.StructField("line_id", T.LongType()),
+              T.StructField("file_name", T.StringType()), T.StructField("value", T.StringType())]
+    return T.StructType(fields + [T.StructField(name, kind) for name, kind in _ROW_TYPES[1:]])
+
+
+def routed_table(routed: DataFrame, kind: str) -> DataFrame:
+    """The rows of one load table (``quotes``, ``bad_lines`` or ``bad_quotes``) with its columns."""
+    columns = [c for c in ROUTED_COLUMNS[kind] if c in routed.columns]
+    return routed.where(F.col("kind") == kind).select(*columns)

@@ -9,7 +9,6 @@ and return the final result.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +18,7 @@ from tickwise.functions.indicators import rsi_value
 from tickwise.functions.numbers import profit_text
 from tickwise.operators import decode, windowed
 from tickwise.operators.bars import symbol_filter
+from tickwise.plans.jobs import read_loaded
 from tickwise.plans.line_queries import GOOD_LINES_SQL, DECIMAL_TEXT_SQL
 from tickwise.schemas import QUOTES
 from tickwise.session import new_run_dir
@@ -226,33 +226,17 @@ def read_winners(spark: SparkSession, folder: str) -> DataFrame:
 # Validation into good and quarantine tables ---------------------------------
 
 def validation_job(spark: SparkSession, lines: DataFrame, folder: str, trigger: dict | None = None) -> StreamingQuery:
-    """Route each batch's good quotes and bad lines and quotes to three tables.
+    """Route each arriving line to the good-quotes, bad-lines or bad-quotes table.
 
-    Lines are parsed once per batch. Each table is partitioned by batch id and
-    a retried batch overwrites its own partition, so a restart from the
-    checkpoint neither loses nor repeats lines.
+    Every line is parsed once (``decode.route_lines``) and its rows are
+    appended through the file sink under ``folder``/routed, partitioned by
+    kind; the sink's commit log makes each batch's files appear exactly
+    once, so a restart from the checkpoint neither loses nor repeats lines.
+    Read the tables with ``tickwise.plans.jobs.read_loaded``.
     """
-    def route(batch: DataFrame, batch_id: int) -> None:
-        parsed = decode.with_snapshot(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            exploded = (parsed.where(F.col("line_ok"))
-                        .select("line_id", F.posexplode("quotes").alias("pos", "q"))
-                        .select("line_id", (F.col("pos") + 1).cast("int").alias("position"), "q"))
-            ok = decode.quote_ok()
-            outputs = {
-                "quotes": exploded.where(ok).select("line_id", "position", *decode.typed_quote_columns()),
-                "bad_lines": parsed.where(~F.col("line_ok")).select("line_id", "file_name", "value"),
-                "bad_quotes": exploded.where(~ok).select("line_id", "position",
-                                                         F.col("q.symbol").alias("symbol")),
-            }
-            for name, df in outputs.items():
-                (df.withColumn("batch", F.lit(batch_id).cast("long"))
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("batch").parquet(f"{folder}/{name}"))
-        finally:
-            parsed.unpersist()
-
-    writer = lines.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(route)
+    writer = (decode.route_lines(lines).writeStream.format("parquet").partitionBy("kind")
+              .option("path", f"{folder}/routed").option("checkpointLocation", f"{folder}/checkpoint")
+              .outputMode("append"))
     return start(writer, trigger)
 
 
@@ -363,7 +347,7 @@ def stream_quote_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Replay quote lines through validation; return the good-quotes table."""
     run_folder = new_run_dir(spark, "stream_quote_validation")
     _finish(validation_job(spark, lines_stream(spark, folder), run_folder))
-    return spark.read.parquet(f"{run_folder}/quotes").drop("batch")
+    return read_loaded(spark, f"{run_folder}/routed")["quotes"]
 
 
 def profit_text_dump_stream(spark: SparkSession, folder: str) -> DataFrame:
