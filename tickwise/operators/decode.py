@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.functions.numbers import is_decimal_text, strict_double
-from tickwise.schemas import SNAPSHOT
+from tickwise.schemas import QUOTE, SNAPSHOT
 
 JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 QUOTE_COLUMNS = ("line_id", "position", "symbol", "ts", "open", "high", "low", "close", "volume")
@@ -238,24 +238,24 @@ def route_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     persisting the parsed lines.
     """
     parsed = with_snapshot(lines, value_col)
-
-    def routed_quote(q: Column, i: Column) -> Column:
-        good = quote_ok(q=q)
-        typed = typed_quote_fields(q)
-        fields = {"kind": F.when(good, F.lit("quotes")).otherwise(F.lit("bad_quotes")),
-                  "position": (i + 1).cast("int"), "symbol": q["symbol"]}
-        fields.update({name: F.when(good, typed[name]) for name in ("ts", "open", "high", "low", "close", "volume")})
-        return F.struct(*[fields[name].cast(kind).alias(name) for name, kind in _ROW_TYPES])
-
-    bad_line = F.array(F.struct(*[(F.lit("bad_lines") if name == "kind" else F.lit(None)).cast(kind).alias(name)
-                                  for name, kind in _ROW_TYPES]))
-    rows = F.when(F.col("line_ok"), F.transform("quotes", routed_quote)).otherwise(bad_line)
+    # A bad line becomes one placeholder element, so one explode yields the
+    # rows of all three tables and the routing runs in generated code.
+    elements = F.when(F.col("line_ok"), F.col("quotes")).otherwise(F.array(F.lit(None).cast(QUOTE)))
     kept = [c for c in ("line_id", "file_name") if c in lines.columns]
-    out = parsed.select(*kept, F.col(value_col).alias("value"), F.inline(rows))
-    is_bad_line = F.col("kind") == "bad_lines"
-    return out.select("kind", *[c for c in ("line_id",) if c in out.columns],
-                      *[F.when(is_bad_line, F.col(c)).alias(c) for c in ("file_name", "value") if c in out.columns],
-                      *[name for name, _ in _ROW_TYPES[1:]])
+    exploded = parsed.select(*kept, F.col(value_col).alias("value"), "line_ok",
+                             F.posexplode(elements).alias("pos", "q"))
+    good = quote_ok()
+    kind = (F.when(~F.col("line_ok"), F.lit("bad_lines")).when(good, F.lit("quotes"))
+            .otherwise(F.lit("bad_quotes")))
+    is_line, is_quote = ~F.col("line_ok"), F.col("line_ok") & good
+    typed = typed_quote_fields()
+    fields = {"kind": kind, "position": F.when(~is_line, (F.col("pos") + 1).cast("int")),
+              "symbol": F.when(~is_line, typed["symbol"])}
+    fields.update({name: F.when(is_quote, typed[name]) for name in ("ts", "open", "high", "low", "close", "volume")})
+    return exploded.select(
+        fields["kind"].alias("kind"), *[c for c in ("line_id",) if c in exploded.columns],
+        *[F.when(is_line, F.col(c)).alias(c) for c in ("file_name", "value") if c in exploded.columns],
+        *[fields[name].cast(kind).alias(name) for name, kind in _ROW_TYPES[1:]])
 
 
 def routed_schema() -> T.StructType:
