@@ -205,10 +205,13 @@ def test_versioned_table_folders_and_pruned_reads(spark, scratch, monkeypatch):
 
     rows = spark.range(40).select((F.col("id") % 5).alias("bucket"), F.col("id").alias("key"),
                                   (F.col("id") * 1.5).alias("value"))
-    table = VersionedTable(spark, os.path.join(scratch, "t"), rows.schema, ["key"], partition_by=["bucket"])
+    # Brackets in the folder name must be read literally, not as a glob.
+    table = VersionedTable(spark, os.path.join(scratch, "t[1]"), rows.schema, ["key"], partition_by=["bucket"])
     table.write_batch(rows.repartition(8), 0)
     table.write_batch(rows.where("key < 10").select("bucket", "key", (F.col("value") + 1).alias("value")), 1)
-    for folder in glob.glob(os.path.join(scratch, "t", "bucket=*", "batch=*")):
+    folders = glob.glob(os.path.join(glob.escape(os.path.join(scratch, "t[1]")), "bucket=*", "batch=*"))
+    assert len(folders) == 10
+    for folder in folders:
         assert len([f for f in os.listdir(folder) if f.endswith(".parquet")]) == 1
 
     wanted = spark.createDataFrame([(1,), (3,)], "bucket long")

@@ -29,6 +29,11 @@ BATCH_COL = "batch"
 MAX_LISTED_FOLDERS = 512
 
 
+def _glob_escape(path: str) -> str:
+    """``path`` with the characters a Hadoop path glob treats specially escaped."""
+    return "".join("\\" + c if c in "\\{}[]*?" else c for c in path)
+
+
 def stream_conf(spark: SparkSession, settings: dict[str, str] | None):
     """Apply session settings while a stream starts; the stream keeps its own copy.
 
@@ -119,7 +124,7 @@ class VersionedTable:
 
     def versions(self) -> DataFrame:
         with folder_listing(self.spark):
-            return self.spark.read.schema(self._full_schema()).parquet(self.path)
+            return self.spark.read.schema(self._full_schema()).parquet(_glob_escape(self.path))
 
     def versions_in(self, values: DataFrame) -> DataFrame:
         """Versions whose first partition column takes a value found in ``values``.
@@ -137,9 +142,10 @@ class VersionedTable:
         if not found:
             return self.spark.createDataFrame([], self._full_schema())
         folders = ",".join(str(v) for v in sorted(found))
+        root = _glob_escape(self.path.rstrip("/"))
         with folder_listing(self.spark):
             return (self.spark.read.schema(self._full_schema()).option("basePath", self.path)
-                    .parquet(f"{self.path.rstrip('/')}/{column}={{{folders}}}"))
+                    .parquet(f"{root}/{column}={{{folders}}}"))
 
     def latest(self, versions: DataFrame | None = None) -> DataFrame:
         """Each key's row from the latest batch that emitted it."""
