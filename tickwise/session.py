@@ -50,6 +50,15 @@ def build_session(app_name: str = "tickwise", master: str | None = None,
     return spark
 
 
+def literal_path(path: str) -> str:
+    """``path`` with the characters of a Hadoop path glob escaped.
+
+    Spark reads a path as a glob; folders this package wrote itself are read
+    back through this so that a name holding ``[`` or ``{`` means itself.
+    """
+    return "".join("\\" + c if c in "\\{}[]*?" else c for c in path)
+
+
 def output_tasks(spark: SparkSession, folders: int | None = None) -> int:
     """Tasks for writing a small result spread over many folders.
 

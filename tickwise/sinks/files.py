@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.numbers import java_double_text
-from tickwise.session import folder_listing, output_tasks
+from tickwise.session import folder_listing, literal_path, output_tasks
 
 
 def pair_line(key: Column, value: Column) -> Column:
@@ -51,7 +51,7 @@ def write_window_files(rows: DataFrame, path: str, windows: int | None = None) -
 def read_window_files(spark: SparkSession, path: str) -> DataFrame:
     """Read per-window files back: ``window_end_ms, symbol, line``."""
     with folder_listing(spark):
-        df = spark.read.option("recursiveFileLookup", "false").text(path)
+        df = spark.read.option("recursiveFileLookup", "false").text(literal_path(path))
     symbol = F.regexp_extract("value", r"^\((.*),[^,]*\)$", 1)
     return df.select(F.col("window_end_ms").cast("long").alias("window_end_ms"),
                      symbol.alias("symbol"), F.col("value").alias("line"))

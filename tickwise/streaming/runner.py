@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwise.session import folder_listing, output_tasks, temporary_conf
+from tickwise.session import folder_listing, literal_path, output_tasks, temporary_conf
 
 BATCH_COL = "batch"
 
@@ -29,11 +29,6 @@ BATCH_COL = "batch"
 MAX_LISTED_FOLDERS = 512
 
 
-def _glob_escape(path: str) -> str:
-    """``path`` with the characters a Hadoop path glob treats specially escaped."""
-    return "".join("\\" + c if c in "\\{}[]*?" else c for c in path)
-
-
 def stream_conf(spark: SparkSession, settings: dict[str, str] | None):
     """Apply session settings while a stream starts; the stream keeps its own copy.
 
@@ -124,7 +119,7 @@ class VersionedTable:
 
     def versions(self) -> DataFrame:
         with folder_listing(self.spark):
-            return self.spark.read.schema(self._full_schema()).parquet(_glob_escape(self.path))
+            return self.spark.read.schema(self._full_schema()).parquet(literal_path(self.path))
 
     def versions_in(self, values: DataFrame) -> DataFrame:
         """Versions whose first partition column takes a value found in ``values``.
@@ -142,7 +137,7 @@ class VersionedTable:
         if not found:
             return self.spark.createDataFrame([], self._full_schema())
         folders = ",".join(str(v) for v in sorted(found))
-        root = _glob_escape(self.path.rstrip("/"))
+        root = literal_path(self.path.rstrip("/"))
         with folder_listing(self.spark):
             return (self.spark.read.schema(self._full_schema()).option("basePath", self.path)
                     .parquet(f"{root}/{column}={{{folders}}}"))
