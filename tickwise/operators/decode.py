@@ -233,9 +233,9 @@ def route_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     (typed fields) or, when its symbol, open or close is missing or
     malformed, a ``bad_quotes`` row (its position and symbol). Columns are
     ``kind``, ``line_id``, ``file_name``, ``value`` and the quote columns;
-    fields a kind does not use are null. One projection and one generator:
-    a job writes all three tables from a single scan and parse, without
-    persisting the parsed lines.
+    fields a kind does not use are null. One generator and one projection in
+    generated code: a job writes all three tables from a single scan and
+    parse, without persisting the parsed lines.
     """
     parsed = with_snapshot(lines, value_col)
     # A bad line becomes one placeholder element, so one explode yields the
@@ -255,14 +255,14 @@ def route_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     return exploded.select(
         fields["kind"].alias("kind"), *[c for c in ("line_id",) if c in exploded.columns],
         *[F.when(is_line, F.col(c)).alias(c) for c in ("file_name", "value") if c in exploded.columns],
-        *[fields[name].cast(kind).alias(name) for name, kind in _ROW_TYPES[1:]])
+        *[fields[name].cast(dtype).alias(name) for name, dtype in _ROW_TYPES[1:]])
 
 
 def routed_schema() -> T.StructType:
     """Schema of ``route_lines`` output, for reading stored routed rows back."""
     fields = [T.StructField("kind", T.StringType()), T.StructField("line_id", T.LongType()),
               T.StructField("file_name", T.StringType()), T.StructField("value", T.StringType())]
-    return T.StructType(fields + [T.StructField(name, kind) for name, kind in _ROW_TYPES[1:]])
+    return T.StructType(fields + [T.StructField(name, dtype) for name, dtype in _ROW_TYPES[1:]])
 
 
 def routed_table(routed: DataFrame, kind: str) -> DataFrame:
