@@ -1,4 +1,4 @@
-"""Bar arrival lag and the keyless pane maximum on small made-up bars."""
+"""Arrival lag, the keyless pane maximum and profit text on small made-up rows."""
 
 import datetime as dt
 from decimal import Decimal
@@ -42,3 +42,15 @@ def test_pane_maximum_equals_direct_sliding_maximum(spark):
     got = {int((r.window_start - base).total_seconds()): r.m for r in reduced.collect()}
     assert got == {-6: Decimal("7"), 0: Decimal("9"), 6: Decimal("9"), 12: Decimal("1"),
                    18: Decimal("8"), 24: Decimal("8")}
+
+
+def test_profit_text_rounds_half_even_without_leading_zero(spark):
+    from tickwise.functions.numbers import profit_text
+
+    cases = [(0.0, ".0000"), (-0.05, "-.0500"), (1263.41, "1263.4100"), (0.03125, ".0312"),
+             (0.09375, ".0938"), (-0.00001, "-.0000")]
+    df = spark.createDataFrame([(v,) for v, _ in cases], "v double")
+    got = [r.t for r in df.select(profit_text(F.col("v")).alias("t")).collect()]
+    assert got == [t for _, t in cases]
+    exact = df.select(F.col("v").cast("decimal(18,5)").alias("v"))
+    assert [r.t for r in exact.select(profit_text(F.col("v")).alias("t")).collect()] == got
