@@ -21,6 +21,7 @@ CASES = [
     (quote_jobs.moving_average_job_query, quote_jobs.MOVING_AVERAGE_JOB_SQL, WINDOW_SYMBOL),
     (quote_jobs.arrival_moving_average_job_query, quote_jobs.ARRIVAL_MOVING_AVERAGE_JOB_SQL, WINDOW_SYMBOL),
     (quote_jobs.rsi_stream_job_query, quote_jobs.RSI_STREAM_JOB_SQL, ["window_start"]),
+    (quote_jobs.arrival_rsi_stream_job_query, quote_jobs.ARRIVAL_RSI_STREAM_JOB_SQL, ["window_start"]),
     (quote_jobs.top_profit_stream_job_query, quote_jobs.TOP_PROFIT_STREAM_JOB_SQL, ["window_start"]),
     (quote_jobs.stream_quote_validation, line_queries.PARSE_QUOTES_DROP_BAD_SQL, ["line_id", "position"]),
     (quote_jobs.rsi_multi_output_stream, quote_jobs.RSI_MULTI_OUTPUT_STREAM_SQL, WINDOW_SYMBOL),

@@ -334,6 +334,17 @@ def rsi_stream_job_query(spark: SparkSession, folder: str, symbol: str = "QZX")
     return rsi_from_totals(table.latest())
 
 
+def arrival_rsi_stream_job_query(spark: SparkSession, folder: str, symbol: str = "QZX") -> DataFrame:
+    """Replay quote lines through the RSI job for one symbol, windowed by when each line arrived."""
+    run_folder = new_run_dir(spark, "arrival_rsi_stream_job")
+    queries, table = rsi_job(spark, lines_stream(spark, folder), symbol, run_folder, delay=REPLAY_DELAY,
+                             trigger={"availableNow": True}, print_rows=0,
+                             state_partitions=replay_partitions(spark), time_col="arrived_at")
+    for query in queries:
+        _finish(query)
+    return rsi_from_totals(table.latest())
+
+
 def top_profit_stream_job_query(spark: SparkSession, folder: str) -> DataFrame:
     """Replay quote lines through the top-profit job; return the final winner per window."""
     run_folder = new_run_dir(spark, "top_profit_stream_job")
@@ -413,6 +424,19 @@ SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 600000000) AS win
 FROM a WHERE gain IS NOT NULL AND loss IS NOT NULL
 """
 
+ARRIVAL_RSI_STREAM_JOB_SQL = GOOD_LINES_SQL + f""",
+x AS (
+  SELECT symbol, CAST(close_text AS DOUBLE) - CAST(open_text AS DOUBLE) AS delta,
+         (epoch_us(arrived_at) // 300000000 - i) * 300000000 AS ws
+  FROM t, range(2) r(i)
+  WHERE symbol = 'QZX' AND regexp_matches(open_text, {DECIMAL_TEXT_SQL}) AND regexp_matches(close_text, {DECIMAL_TEXT_SQL})),
+a AS (SELECT ws, symbol, sum(delta) FILTER (WHERE delta > 0 AND NOT isnan(delta)) AS gain,
+             sum(-delta) FILTER (WHERE delta < 0) AS loss FROM x GROUP BY ws, symbol)
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 600000000) AS window_end, symbol, gain, loss,
+       100.0 - 100.0 / (1.0 + (gain / 10.0) / (loss / 10.0)) AS rsi
+FROM a WHERE gain IS NOT NULL AND loss IS NOT NULL
+"""
+
 RSI_MULTI_OUTPUT_STREAM_SQL = RSI_STREAM_JOB_SQL.replace("WHERE symbol = 'QZX' AND", "WHERE symbol IS NOT NULL AND")
 
 TOP_PROFIT_STREAM_JOB_SQL = GOOD_LINES_SQL + f""",
