@@ -1,5 +1,7 @@
 """Laws the indicators obey, plan shapes, and source wiring."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,3 +66,15 @@ def test_symbol_filter_reaches_the_scan(spark, data_root):
 def test_socket_source_is_wired_by_options(spark):
     df = socket_lines(spark, "localhost", 9999)
     assert df.isStreaming and df.columns == ["value", "arrived_at"]
+
+
+def test_scans_read_only_the_columns_used(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    cases = [(q.moving_average, {"symbol", "ts", "close"}),
+             (q.rsi, {"symbol", "ts", "open", "close"}),
+             (q.window_reduce_max, {"ts", "close"}),
+             (q.bar_arrival_lag, {"symbol", "ts", "received_at"})]
+    for query, columns in cases:
+        plan = query(spark, folder)._jdf.queryExecution().executedPlan().toString()
+        read = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
+        assert set(re.findall(r"(\w+):", read)) == columns, (query.__name__, read)
