@@ -29,6 +29,7 @@ CASES = [
     (text_jobs.token_window_reduce_job_query, text_queries.WINDOW_TOKEN_COUNT_SQL, ["window_start"]),
     (text_jobs.windowed_lines_job_query, text_queries.WINDOW_ROWS_SQL, ["window_start", "line_id"]),
     (jobs.moving_average_window_files, jobs.MOVING_AVERAGE_WINDOW_FILES_SQL, ["window_end_ms", "symbol"]),
+    (jobs.symbol_extract_job, jobs.SYMBOL_EXTRACT_JOB_SQL, ["line_id", "position"]),
 ]
 
 
