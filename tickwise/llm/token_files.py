@@ -156,13 +156,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     A filter on ``doc_id`` reaches the files, which skip stripes by their
     statistics and Bloom filters. The offsets of the parts come from the small
-    count column alone; there is one row for each file.
+    count column alone; they are broadcast, being two numbers for each file.
     """
     rows = spark.read.schema(TOKEN_SCHEMA).orc(path)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (rows.groupBy("part").agg(F.sum("n_tokens").alias("in_part"))
              .select("part", F.coalesce(F.sum("in_part").over(before), F.lit(0)).alias("before_part")))
-    return (rows.join(parts, "part")
+    return (rows.join(F.broadcast(parts), "part")
             .select("doc_id", (F.col("before_part") + F.col("start_in_part")).alias("start"), "n_tokens", "token_ids"))
 
 
