@@ -31,8 +31,8 @@ from tickwise.session import new_run_dir
 
 END_ID = 1
 WORD_TOKENIZER = "word_bpe_49k.json"
-#: Words and word pieces whose ids a Python worker remembers; beyond it, it starts afresh.
-REMEMBERED = 600_000
+#: Words, and runs of letters or signs, whose ids a Python worker remembers; beyond it, it starts afresh.
+WORDS_KEPT, RUNS_KEPT = 250_000, 600_000
 
 TOKEN_SCHEMA = T.StructType([
     T.StructField("doc_id", T.LongType()),
@@ -67,7 +67,7 @@ class WordEncoder(dict):
         self.byte_letters: dict[str, str] = {}
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
+        if len(self) >= WORDS_KEPT:
             self.clear()
         if _PLAIN.fullmatch(word):
             ids = b"".join([self.runs.get(run) or self._run(run) for run in _RUNS.findall(word.lower())])
@@ -79,7 +79,7 @@ class WordEncoder(dict):
 
     def _run(self, run: str) -> bytes:
         """Ids of one run of lower-case letters or of signs: only the merges are left to do."""
-        if len(self.runs) >= REMEMBERED:
+        if len(self.runs) >= RUNS_KEPT:
             self.runs.clear()
         text = run if run.isascii() else "".join([self.byte_letters.get(c) or self._letter(c) for c in run])
         ids = self.runs[run] = _packed([token.id for token in self.tokenizer.model.tokenize(text)])
@@ -169,6 +169,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 @F.arrow_udf(T.LongType())
 def ids_crc32(token_ids: pa.Array) -> pa.Array:
     """Unsigned CRC-32 of each row's ids as little-endian unsigned 32-bit integers."""
+    _encoders.clear()  # encoding is over when its files are read: free what the worker remembers
     ends, values = token_ids.offsets.to_numpy(), token_ids.values.to_numpy().astype("<i4", copy=False)
     return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
 
