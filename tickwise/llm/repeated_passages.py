@@ -141,12 +141,27 @@ def _anchor_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _batch(anchor, content, docs[i], _place(digests[i], offsets[i] + first - begins[i], last - first + 1))
 
 
+@F.arrow_udf(T.BinaryType())
+def _packed(texts: pa.Array) -> pa.Array:
+    """Texts for a shuffle: entropy coding takes a third off what Spark's own compression leaves."""
+    import zstandard
+
+    pack = zstandard.ZstdCompressor(level=3).compress
+    return pa.array([pack(text.as_buffer()) for text in texts], pa.binary())
+
+
+def _unpacked(text: pa.BinaryScalar) -> np.ndarray:
+    import zstandard
+
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(text.as_buffer()), np.uint8)
+
+
 def _string_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each string of the runs listed in column ``places``."""
     for batch in batches:
         docs, digests = (c.to_numpy() for c in batch.columns[:2])
         for doc, digest, text, places in zip(docs, digests, batch.column(2), batch.column(3)):
-            places, data = places.values.to_numpy(), np.frombuffer(text.as_buffer(), np.uint8)
+            places, data = places.values.to_numpy(), _unpacked(text)
             starts, counts = (places >> START_BIT) & ((1 << TEXT_BIT - START_BIT) - 1), places & ((1 << START_BIT) - 1)
             starts = np.unique(np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum()))
             step = (1 << PIECE_BITS) - LENGTH
@@ -215,7 +230,8 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     """
     runs = _compared(docs.mapInArrow(_anchor_rows, ROWS), True)
     contested = _by_text(runs.where("open"))
-    strings = (docs.join(contested, ["doc", "text_digest"]).select("doc", "text_digest", "text", "places")
+    strings = (docs.withColumn("text", _packed("text")).join(contested, ["doc", "text_digest"])
+               .select("doc", "text_digest", "text", "places")
                .mapInArrow(_string_rows, ROWS))
     single = _compared(strings, False)
     # Across buckets: a few rows from each.
@@ -229,9 +245,9 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
 def _cut(texts: pa.Array, places: pa.Array) -> pa.Array:
     kept, removed, spans = [], [], []
     for text, found in zip(texts, places):
-        data = np.frombuffer(text.as_buffer(), np.uint8) if found.is_valid else None
-        if data is None:
-            kept.append(text.as_buffer())
+        data = _unpacked(text)
+        if not found.is_valid:
+            kept.append(data.tobytes())
             removed.append(0)
             spans.append(0)
             continue
@@ -243,7 +259,7 @@ def _cut(texts: pa.Array, places: pa.Array) -> pa.Array:
         kept.append(data[~gone].tobytes())
         removed.append(int(gone.sum()))
         spans.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
-    return pa.StructArray.from_arrays([pa.array(map(bytes, kept), pa.binary()), pa.array(removed, pa.int64()),
+    return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.int64()),
                                        pa.array(spans, pa.int64())], names=["kept", "n_removed", "n_spans"])
 
 
@@ -260,7 +276,7 @@ def without_repeated_passages(docs: DataFrame, column: str = "passages") -> Data
              .withColumn(data, F.coalesce(docs["text"].cast("string").cast("binary"), F.lit(b""))))
     found = repeated_strings(keyed.select(F.col(doc).alias("doc"), F.col(digest).alias("text_digest"), F.col(data).alias("text")))
     found = found.select(F.col("doc").alias(doc), F.col("text_digest").alias(digest), F.col("places").alias(places))
-    return keyed.join(found, [doc, digest], "left").select(*(docs.columns), _cut(data, places).alias(column))
+    return keyed.withColumn(data, _packed(data)).join(found, [doc, digest], "left").select(*(docs.columns), _cut(data, places).alias(column))
 
 
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
