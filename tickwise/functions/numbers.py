@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A price is plain decimal text with an optional sign and exponent, or one of
-# the IEEE words a Java double parser accepts. Thousands separators, blanks
-# and type suffixes are rejected.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$|^NaN$|^[+-]?Infinity$"
+# A price is plain decimal text with an optional sign and exponent, or NaN.
+# Infinity, thousands separators, blanks and type suffixes are rejected.
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$|^NaN$"
 
 
 def is_decimal_text(text: Column) -> Column:

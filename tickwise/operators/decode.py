@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from tickwise.functions.numbers import is_decimal_text, strict_double
 from tickwise.schemas import QUOTE, SNAPSHOT
 
-JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 QUOTE_COLUMNS = ("line_id", "position", "symbol", "ts", "open", "high", "low", "close", "volume")
 ON_ERROR = ("fail", "drop")
 
@@ -52,13 +52,16 @@ def parse_volume(text: Column) -> Column:
 def with_snapshot(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``quotes`` (the parsed array) and ``line_ok`` (the line is a good snapshot).
 
-    The parser reads a bare object as a one-element array, so a good line
-    must also open with ``[``; an array holding ``null`` is bad.
+    The parser ignores what follows a complete value and reads a bare object
+    as a one-element array. So the line is parsed as the first of two elements:
+    anything but one whole array there leaves another number of elements, or
+    none. An array holding ``null`` is bad.
     """
-    parsed = lines.withColumn("quotes", F.from_json(F.col(value_col), SNAPSHOT, JSON_OPTIONS))
+    closed = F.concat(F.lit("["), F.col(value_col), F.lit(",[]]"))
+    parsed = lines.withColumn("quotes", F.from_json(closed, T.ArrayType(SNAPSHOT), JSON_OPTIONS))
+    parsed = parsed.withColumn("quotes", F.when(F.size("quotes") == 2, F.get("quotes", F.lit(0))))
     quotes = F.col("quotes")
     line_ok = (quotes.isNotNull()
-               & F.col(value_col).rlike(r"^\s*\[")
                & ~F.exists(quotes, lambda q: q.isNull()))
     return parsed.withColumn("line_ok", F.coalesce(line_ok, F.lit(False)))
 

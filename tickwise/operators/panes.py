@@ -29,6 +29,6 @@ def window_reduce(df: DataFrame, partials: dict[str, Column], merges: dict[str,
     pane = math.gcd(duration_seconds(length), duration_seconds(slide))
     panes = (df.groupBy(F.window(time_col, f"{pane} seconds").alias("pane"))
              .agg(*[expr.alias(name) for name, expr in partials.items()]))
-    windows = (panes.groupBy(F.window(F.col("pane.start"), length, slide).alias("window"))
+    windows = (panes.groupBy(F.window("pane", length, slide).alias("window"))
                .agg(*[merges[name](F.col(name)).alias(name) for name in partials]))
     return flatten_window(windows)

@@ -3,8 +3,8 @@
 Per-window output is a folder per window named ``window_end_ms=<epoch ms>``
 holding exactly one text file of ``(symbol,value)`` lines. Rows are
 hash-partitioned by window before writing, so every window is written by one
-task; dynamic partition overwrite replaces a rewritten window's folder
-instead of adding a second file, which makes retries and reruns idempotent.
+task. A whole result replaces all windows written before; a stream's batch
+replaces only its own, so retries and reruns leave no second file.
 """
 
 from __future__ import annotations
@@ -39,12 +39,13 @@ def write_window_files(rows: DataFrame, path: str, windows: int | None = None) -
     symbol, so one task per window stays small however hot a symbol is. The
     task count is explicit (``output_tasks``) because writing a file per
     window is the cost here, not the rows; callers that know how many
-    ``windows`` they write (a stream batch) pass it to use no more tasks.
+    ``windows`` they write (a stream batch) pass it to use no more tasks, and
+    keep the other windows; without it, windows not in ``rows`` go.
     """
     tasks = output_tasks(rows.sparkSession, windows)
     (rows.select("window_end_ms", F.col("line").alias("value"))
      .repartition(tasks, "window_end_ms")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static" if windows is None else "dynamic")
      .partitionBy("window_end_ms").text(path))
 
 

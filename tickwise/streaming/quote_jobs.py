@@ -26,7 +26,7 @@ from tickwise.sinks.files import read_window_files, to_console, window_file_rows
 from tickwise.sources.lines import socket_lines, stream_lines
 from tickwise.sources.tables import stream_table
 from tickwise.streaming.bar_streams import REPLAY_DELAY, winners
-from tickwise.streaming.runner import VersionedTable, replay_partitions, run, show_batch, start, update_to_table
+from tickwise.streaming.runner import ALL_ROWS, VersionedTable, replay_partitions, run, show_batch, start, update_to_table
 
 TIMED = ("symbol", "ts", "open", "close")
 WINDOW_KEYS = ["window_start", "symbol"]
@@ -183,7 +183,7 @@ def run_rsi_job(spark: SparkSession, host: str, port: int, folder: str, symbol:
 
 def top_profit_job(spark: SparkSession, lines: DataFrame, folder: str, length: str = windowed.LENGTH,
                    slide: str = windowed.SLIDE, delay: str = "10 minutes", trigger: dict | None = None,
-                   print_rows: int = 20, state_partitions: int | None = None,
+                   print_rows: int = ALL_ROWS, state_partitions: int | None = None,
                    time_col: str = "ts") -> StreamingQuery:
     """The symbol with the greatest mean profit per window, printed as windows change.
 

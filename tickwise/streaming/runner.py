@@ -172,7 +172,8 @@ def update_to_table(stream: DataFrame, table: VersionedTable, checkpoint: str,
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             table.write_batch(batch, batch_id)
-            on_batch(batch, batch_id)
+            if on_batch:
+                on_batch(batch, batch_id)
         finally:
             batch.unpersist()
 
@@ -180,6 +181,10 @@ def update_to_table(stream: DataFrame, table: VersionedTable, checkpoint: str,
             .foreachBatch(store))
 
 
+#: As many rows as a batch can print: every window's result, of which a batch has few.
+ALL_ROWS = 2**31 - 1
+
+
 def show_batch(batch: DataFrame, title: str, rows: int = 10) -> None:
     """Print the first rows of a batch under a title, like a console sink."""
     print(f"-------- {title} --------")

@@ -12,7 +12,7 @@ from tickwise.session import new_run_dir
 from tickwise.sources.lines import socket_lines
 from tickwise.sources.tables import stream_table
 from tickwise.streaming.bar_streams import REPLAY_DELAY
-from tickwise.streaming.runner import VersionedTable, replay_partitions, show_batch, start, update_to_table
+from tickwise.streaming.runner import ALL_ROWS, VersionedTable, replay_partitions, show_batch, start, update_to_table
 
 
 def text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -62,7 +62,7 @@ def read_word_counts(spark: SparkSession, folder: str, output_mode: str = "compl
 
 def token_window_reduce_job(spark: SparkSession, lines: DataFrame, folder: str, length: str = "10 seconds",
                             slide: str = "6 seconds", delay: str = "10 seconds", trigger: dict | None = None,
-                            print_rows: int = 20, state_partitions: int | None = None) -> tuple[StreamingQuery, VersionedTable]:
+                            print_rows: int = ALL_ROWS, state_partitions: int | None = None) -> tuple[StreamingQuery, VersionedTable]:
     """Token count per sliding window over all lines, without a key, printed each batch.
 
     Each line contributes its token count (lines are not exploded); windows
