@@ -35,3 +35,8 @@ def flatten_window(df: DataFrame, window_col: str = "window") -> DataFrame:
         F.col(f"{window_col}.start").alias("window_start"),
         F.col(f"{window_col}.end").alias("window_end"),
         *rest)
+
+
+def utc_day(time: str | Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.functions.numbers import profit_text
-from tickwise.functions.windows import duration_seconds
+from tickwise.functions.windows import duration_seconds, utc_day
 
 
 def symbol_filter(df: DataFrame, symbol: str, symbol_col: str = "symbol") -> DataFrame:
@@ -83,7 +83,7 @@ def arrival_lag(bars: DataFrame, threshold: str = "5 minutes", time_col: str = "
     """
     lag_us = F.unix_micros(arrival_col) - F.unix_micros(time_col)
     limit_us = F.lit(duration_seconds(threshold) * 1_000_000)
-    return (bars.select("symbol", F.date_from_unix_date(F.floor(F.unix_seconds(time_col) / 86_400).cast("int")).alias("day"), lag_us.alias("lag_us"))
+    return (bars.select("symbol", utc_day(time_col).alias("day"), lag_us.alias("lag_us"))
             .groupBy("symbol", "day")
             .agg(F.count(F.lit(1)).alias("bars"),
                  F.count_if(F.col("lag_us") > limit_us).alias("late_bars"),
