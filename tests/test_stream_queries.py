@@ -18,6 +18,7 @@ CASES = [
     (bar_streams.stream_rsi, bar_queries.RSI_SQL, WINDOW_SYMBOL),
     (bar_streams.stream_top_profit, bar_queries.TOP_PROFIT_SQL, ["window_start"]),
     (bar_streams.stream_window_quote_count, bar_queries.WINDOW_QUOTE_COUNT_SQL, ["window_start"]),
+    (bar_streams.window_reduce_stream_job, bar_queries.WINDOW_REDUCE_MAX_SQL, ["window_start"]),
     (quote_jobs.moving_average_job_query, quote_jobs.MOVING_AVERAGE_JOB_SQL, WINDOW_SYMBOL),
     (quote_jobs.arrival_moving_average_job_query, quote_jobs.ARRIVAL_MOVING_AVERAGE_JOB_SQL, WINDOW_SYMBOL),
     (quote_jobs.rsi_stream_job_query, quote_jobs.RSI_STREAM_JOB_SQL, ["window_start"]),

@@ -6,8 +6,7 @@ import os
 import time
 
 import pytest
-from pyspark.errors import PySparkException
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -16,6 +15,7 @@ from tickwise.operators import decode, panes, text, windowed
 from tickwise.sources.lines import stream_lines
 from tickwise.sources.tables import read_table
 from tickwise.streaming import bar_streams, quote_jobs, text_jobs
+from tickwise.streaming.closing import close_windows, finish, run_to_end
 from tickwise.streaming.runner import VersionedTable
 
 # Made-up quotes on 2024-01-01 UTC: (file, symbol, time, open, close). Files
@@ -92,7 +92,7 @@ def test_strict_job_stops_at_a_bad_line(spark, scratch):
         f.write("[{'symbol':'AAA'}]\n")
     lines = stream_lines(spark, inbox, with_arrival=False)
     query = quote_jobs.moving_average_job(spark, lines, prefix, on_error="fail", trigger={"availableNow": True})
-    with pytest.raises((PySparkException, Py4JJavaError, Exception)):
+    with pytest.raises(StreamingQueryException, match="bad quote line"):
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
@@ -200,36 +200,13 @@ def test_versioned_table_keeps_latest_per_key(spark, scratch):
     assert sorted(table.latest().collect()) == [("a", 3), ("b", 1)]
 
 
-def test_versioned_table_folders_and_pruned_reads(spark, scratch, monkeypatch):
-    from tickwise.streaming import runner
-
-    rows = spark.range(40).select((F.col("id") % 5).alias("bucket"), F.col("id").alias("key"),
-                                  (F.col("id") * 1.5).alias("value"))
-    # Brackets in the folder name must be read literally, not as a glob.
-    table = VersionedTable(spark, os.path.join(scratch, "t[1]"), rows.schema, ["key"], partition_by=["bucket"])
-    table.write_batch(rows.repartition(8), 0)
-    table.write_batch(rows.where("key < 10").select("bucket", "key", (F.col("value") + 1).alias("value")), 1)
-    folders = glob.glob(os.path.join(glob.escape(os.path.join(scratch, "t[1]")), "bucket=*", "batch=*"))
-    assert len(folders) == 10
-    for folder in folders:
-        assert len([f for f in os.listdir(folder) if f.endswith(".parquet")]) == 1
-
-    wanted = spark.createDataFrame([(1,), (3,)], "bucket long")
-    expected = sorted(table.latest(table.versions().where("bucket IN (1, 3)")).collect())
-    assert sorted(table.latest(table.versions_in(wanted)).collect()) == expected
-    monkeypatch.setattr(runner, "MAX_LISTED_FOLDERS", 1)
-    assert sorted(table.latest(table.versions_in(wanted)).collect()) == expected
-    assert table.versions_in(wanted.limit(0)).count() == 0
-
-
 def test_moving_average_job_by_arrival_time(spark, scratch):
     inbox, prefix = os.path.join(scratch, "in"), os.path.join(scratch, "out")
     _write_files(inbox, [0, 1, 4])
     lines = stream_lines(spark, inbox, max_files_per_trigger=1, with_arrival=True)
-    query = quote_jobs.moving_average_job(spark, lines, prefix, on_error="drop", delay="3650 days",
-                                          trigger={"availableNow": True}, time_col="arrived_at")
-    query.awaitTermination()
-    assert query.exception() is None
+    run_to_end(spark, lambda: quote_jobs.moving_average_job(
+        spark, lines, prefix, on_error="drop", delay="3650 days", trigger={"availableNow": True}, time_col="arrived_at"),
+        f"{prefix}_state/end")
     got = {(r.window_start, r.symbol): r.avg_close
            for r in quote_jobs.read_moving_average_files(spark, prefix).collect()}
 
@@ -263,3 +240,68 @@ def test_validation_stream_restart_routes_each_line_once(spark, scratch):
     again = run()
     assert (again["quotes"].count(), again["bad_lines"].count(), again["bad_quotes"].count()) == (8, 1, 1)
     assert again["bad_lines"].first().file_name.endswith("file_bad.json")
+
+
+def test_each_window_is_emitted_once_across_a_restart(spark, scratch):
+    inbox, folder = os.path.join(scratch, "in"), os.path.join(scratch, "run")
+
+    def job():
+        lines = stream_lines(spark, inbox, max_files_per_trigger=1, with_arrival=False)
+        return quote_jobs.top_profit_job(spark, lines, folder, delay="1 minute", trigger={"availableNow": True})
+
+    def emitted():
+        rows = spark.read.parquet(f"{folder}/winners").collect()
+        return sorted((r.window_start.strftime("%H:%M"), r.symbol, r.avg_profit) for r in rows)
+
+    _write_files(inbox, [0, 1])
+    finish(job())
+    assert emitted() == [("09:55", "BBB", 1.0)]
+    _write_files(inbox, [2, 3, 4])
+    finish(job())
+    closed = [("09:55", "BBB", 1.0), ("10:00", "AAA", 0.5), ("10:05", "AAA", 0.0)]
+    assert emitted() == closed
+    close_windows(spark, f"{folder}/end")
+    finish(job())
+    assert emitted() == closed + [("10:55", "ZZZ", 0.0), ("11:00", "ZZZ", 0.0)]
+
+
+def test_rsi_job_reads_its_source_once_and_prints_every_stage(spark, scratch, capsys):
+    inbox = os.path.join(scratch, "in")
+    _write_files(inbox, [0, 1])
+    queries, table = quote_jobs.rsi_job(spark, stream_lines(spark, inbox), "AAA", os.path.join(scratch, "run"),
+                                        trigger={"availableNow": True})
+    for query in queries:
+        finish(query)
+    readers = [q for q in queries if any(inbox in s.description for p in q.recentProgress for s in p.sources)]
+    assert len(queries) == 3 and readers == queries[:1]
+    printed = capsys.readouterr().out
+    assert all(f"-------- {title} --------" in printed for title in ("lines", "gains", "losses", "gain and loss", "rsi"))
+    got = {r.window_start.strftime("%H:%M"): (r.gain, r.loss) for r in quote_jobs.rsi_from_totals(table.latest()).collect()}
+    assert got == {"09:55": (3.0, 1.0), "10:00": (5.0, 3.0), "10:05": (2.0, 2.0)}
+
+
+def test_outputs_of_one_totals_stream(spark, scratch):
+    inbox, folder = os.path.join(scratch, "in"), os.path.join(scratch, "run")
+    _write_files(inbox, [0, 1])
+    run_to_end(spark, lambda: quote_jobs.window_totals_job(spark, stream_lines(spark, inbox), folder), f"{folder}/end")
+    for query in quote_jobs.start_outputs(spark, folder).values():
+        finish(query)
+
+    def rows(name, *columns):
+        return sorted((r.window_start.strftime("%H:%M"), r.symbol, *(r[c] for c in columns))
+                      for r in spark.read.parquet(f"{folder}/{name}").collect())
+
+    gains = [("09:55", "AAA", 3.0), ("09:55", "BBB", 1.0), ("10:00", "AAA", 5.0), ("10:00", "BBB", 1.0), ("10:05", "AAA", 2.0)]
+    losses = [("09:55", "AAA", 1.0), ("10:00", "AAA", 3.0), ("10:00", "BBB", 3.0), ("10:05", "AAA", 2.0), ("10:05", "BBB", 3.0)]
+    both = [("09:55", "AAA", 3.0, 1.0), ("10:00", "AAA", 5.0, 3.0), ("10:00", "BBB", 1.0, 3.0), ("10:05", "AAA", 2.0, 2.0)]
+    assert (rows("gains", "gain"), rows("losses", "loss"), rows("pairs", "gain", "loss")) == (gains, losses, both)
+    assert [round(r[2], 6) for r in rows("rsi", "rsi")] == [75.0, 62.5, 25.0, 50.0]
+
+
+def test_profit_dump_adds_lines_of_later_batches(spark, scratch):
+    inbox, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    for files in ([0], [1]):
+        _write_files(inbox, files)
+        finish(quote_jobs.profit_dump_job(spark, stream_lines(spark, inbox), out, os.path.join(scratch, "checkpoint")))
+    assert sorted(r.value for r in spark.read.text(out).collect()) == sorted([
+        "(AAA,3.0000)", "(BBB,1.0000)", "(CCC,.0000)", "(AAA,-1.0000)", "(AAA,2.0000)", "(BBB,-3.0000)", "(AAA,-2.0000)"])

@@ -58,9 +58,14 @@ def read_window_files(spark: SparkSession, path: str) -> DataFrame:
                      symbol.alias("symbol"), F.col("value").alias("line"))
 
 
-def to_console(stream: DataFrame, num_rows: int = 10, checkpoint: str | None = None,
+def show_batch(batch: DataFrame, title: str, rows: int = 10) -> None:
+    """Print the first rows of a batch under a title."""
+    print(f"-------- {title} --------")
+    batch.show(rows, truncate=False)
+
+
+def to_console(stream: DataFrame, title: str, num_rows: int = 10, checkpoint: str | None = None,
                output_mode: str = "append"):
     """A DataStreamWriter printing the first ``num_rows`` rows of every batch."""
-    writer = (stream.writeStream.format("console").option("numRows", num_rows)
-              .option("truncate", "false").outputMode(output_mode))
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(lambda batch, _: show_batch(batch, title, num_rows))
     return writer.option("checkpointLocation", checkpoint) if checkpoint else writer

@@ -10,15 +10,19 @@ replays nothing twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tickwise.operators import windowed
-from tickwise.session import new_run_dir
+from tickwise.operators import panes, windowed
+from tickwise.session import literal_path, new_run_dir
+from tickwise.sinks.files import show_batch
 from tickwise.sources.tables import stream_table
-from tickwise.streaming.runner import VersionedTable, replay_partitions, run, update_to_table
+from tickwise.streaming.closing import append_batches, closable, read_batches, run_to_end
+from tickwise.streaming.runner import ALL_ROWS, VersionedTable, replay_partitions, run, start, update_to_table
 
 # Long enough that no bar of a month-long replay is late.
 REPLAY_DELAY = "3650 days"
@@ -81,13 +85,48 @@ def winners(averages: DataFrame) -> DataFrame:
                        F.col("best.avg_profit").alias("avg_profit"))
 
 
+def window_reduce_job(spark: SparkSession, bars: DataFrame, folder: str, partials: dict[str, Column],
+                      merges: dict[str, Callable[[Column], Column]], length: str = "10 seconds", slide: str = "6 seconds",
+                      delay: str = "10 seconds", trigger: dict | None = None,
+                      state_partitions: int | None = None) -> StreamingQuery:
+    """Reduce all bars to one row per sliding window, printed and stored under ``folder``/windows once it closes.
+
+    The reduction is the caller's (see ``panes.window_reduce``) and needs no inverse.
+    ``close_windows(spark, folder + "/end")`` closes the last windows when the input has ended.
+    """
+    reduced = panes.window_reduce(closable(bars, f"{folder}/end").withWatermark("ts", delay), partials, merges, length, slide)
+    writer = append_batches(reduced, f"{folder}/windows", f"{folder}/checkpoint",
+                            lambda batch, _: show_batch(batch.orderBy("window_start"), "windows", ALL_ROWS))
+    return start(writer, trigger or {"processingTime": "5 seconds"}, spark, state_partitions, emits_closed=True)
+
+
+def moving_average_job(spark: SparkSession, bars: DataFrame, folder: str, delay: str = "10 minutes",
+                       trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Sliding mean close per symbol, added to ``folder``/averages once its window closes."""
+    closing = closable(bars.select("symbol", "ts", "close"), f"{folder}/end").withWatermark("ts", delay)
+    writer = (moving_average_stream(closing).writeStream.format("parquet").option("path", f"{folder}/averages")
+              .option("checkpointLocation", f"{folder}/checkpoint").outputMode("append"))
+    return start(writer, trigger, spark, state_partitions, emits_closed=True)
+
+
 # Named queries: replay the landed bars as a stream and return the final rows.
 
 def stream_moving_average(spark: SparkSession, folder: str) -> DataFrame:
     """Sliding mean close per symbol from the bar stream."""
-    out = run_windowed(spark, moving_average_stream(bars_stream(spark, folder)),
-                       ["window_start", "symbol"], new_run_dir(spark, "stream_moving_average"))
-    return out.result()
+    run_folder = new_run_dir(spark, "stream_moving_average")
+    run_to_end(spark, lambda: moving_average_job(spark, stream_table(spark, folder, "quote_bars"), run_folder, REPLAY_DELAY,
+                                                 state_partitions=replay_partitions(spark)), f"{run_folder}/end")
+    return spark.read.parquet(literal_path(f"{run_folder}/averages"))
+
+
+def window_reduce_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Highest close over all symbols per 10-second window every 6 seconds, from the bar stream."""
+    run_folder = new_run_dir(spark, "window_reduce")
+    run_to_end(spark, lambda: window_reduce_job(
+        spark, stream_table(spark, folder, "quote_bars").select("ts", "close").where("close is not null"), run_folder,
+        {"max_close": F.max("close")}, {"max_close": F.max}, delay=REPLAY_DELAY, trigger={"availableNow": True},
+        state_partitions=replay_partitions(spark)), f"{run_folder}/end")
+    return read_batches(spark, f"{run_folder}/windows")
 
 
 def stream_rsi(spark: SparkSession, folder: str) -> DataFrame:

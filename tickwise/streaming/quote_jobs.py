@@ -20,16 +20,17 @@ from tickwise.operators import decode, windowed
 from tickwise.operators.bars import symbol_filter
 from tickwise.plans.jobs import read_loaded
 from tickwise.plans.line_queries import GOOD_LINES_SQL, DECIMAL_TEXT_SQL
-from tickwise.schemas import QUOTES
-from tickwise.session import new_run_dir
-from tickwise.sinks.files import read_window_files, to_console, window_file_rows, write_window_files
+from tickwise.session import literal_path, new_run_dir
+from tickwise.sinks.files import read_window_files, show_batch, to_console, window_file_rows, write_window_files
 from tickwise.sources.lines import socket_lines, stream_lines
 from tickwise.sources.tables import stream_table
-from tickwise.streaming.bar_streams import REPLAY_DELAY, winners
-from tickwise.streaming.runner import ALL_ROWS, VersionedTable, replay_partitions, run, show_batch, start, update_to_table
+from tickwise.streaming.bar_streams import REPLAY_DELAY
+from tickwise.streaming.closing import append_batches, closable, finish, read_batches, run_to_end
+from tickwise.streaming.runner import ALL_ROWS, VersionedTable, replay_partitions, start, update_to_table
 
-TIMED = ("symbol", "ts", "open", "close")
 WINDOW_KEYS = ["window_start", "symbol"]
+TOTALS = (T.StructType().add("window_start", T.TimestampType()).add("window_end", T.TimestampType())
+          .add("symbol", T.StringType()).add("gain", T.DoubleType()).add("loss", T.DoubleType()))
 
 
 def lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -37,26 +38,6 @@ def lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
     return stream_table(spark, folder, "quote_lines", max_files_per_trigger)
 
 
-# State tables are laid out by the hour of the window end: a live batch
-# touches the current hour's windows and reads only that hour's versions,
-# while a replay of a month writes hundreds of folders rather than one per
-# window.
-MS_PER_BUCKET = 3_600_000
-
-
-def _with_window_keys(df: DataFrame) -> DataFrame:
-    """Add ``window_end_ms`` and the hourly ``window_bucket`` that state tables are laid out by."""
-    return (df.withColumn("window_end_ms", F.unix_millis("window_end"))
-            .withColumn("window_bucket", F.floor(F.col("window_end_ms") / MS_PER_BUCKET).cast("long")))
-
-
-def _touched(table: VersionedTable, batch: DataFrame) -> DataFrame:
-    """Latest rows of the windows a batch changed; only their hours' folders are read."""
-    touched = batch.select("window_bucket", "window_end_ms").distinct()
-    versions = table.versions_in(touched)
-    return table.latest(versions.join(touched, ["window_bucket", "window_end_ms"], "left_semi"))
-
-
 # Moving average to one file per window --------------------------------------
 
 def timed_quotes(lines: DataFrame, on_error: str, prices: tuple[str, ...], time_col: str = "ts") -> DataFrame:
@@ -82,27 +63,27 @@ def moving_average_job(spark: SparkSession, lines: DataFrame, output_prefix: str
     """Mean close per symbol and sliding window, written as one text file per window.
 
     Files go to ``<output_prefix>_MovingAverage/window_end_ms=<ms>/`` with
-    lines ``(symbol,avg_close)``. After each batch only the windows it
-    changed are rewritten, each replaced whole, so a restart from the
-    checkpoint neither duplicates nor loses a window's file. A quote needs a
-    symbol, a numeric close and a valid timestamp; with ``on_error="fail"``
-    a bad line or quote stops the job. ``time_col="arrived_at"`` windows
-    quotes by when their line arrived instead (see ``timed_quotes``).
+    lines ``(symbol,avg_close)``. A window's file is written once, when the
+    window closes; a batch repeated after a restart replaces its own files.
+    ``close_windows(spark, output_prefix + "_state/end")`` closes the last ones
+    when the input has ended. A quote needs a symbol, a numeric close and a
+    valid timestamp; with ``on_error="fail"`` a bad line or quote stops the
+    job. ``time_col="arrived_at"`` windows quotes by when their line arrived
+    instead (see ``timed_quotes``).
     """
-    quotes = timed_quotes(lines, on_error, ("close",), time_col)
-    averages = _with_window_keys(
-        windowed.moving_average(quotes.withWatermark(time_col, delay), length, slide, time_col=time_col))
-    table = VersionedTable(spark, f"{output_prefix}_state/table", averages.schema, WINDOW_KEYS,
-                           partition_by=["window_bucket"])
-    files = f"{output_prefix}_MovingAverage"
+    quotes = closable(timed_quotes(lines, on_error, ("close",), time_col), f"{output_prefix}_state/end")
+    averages = windowed.moving_average(quotes.withWatermark(time_col, delay), length, slide, time_col=time_col)
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        windows = batch.select("window_end_ms").distinct().count()
-        write_window_files(window_file_rows(_touched(table, batch)), files, windows)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        windows = batch.select("window_end").distinct().count()
+        if windows:
+            write_window_files(window_file_rows(batch), f"{output_prefix}_MovingAverage", windows)
+        batch.unpersist()
 
     checkpoint = checkpoint or f"{output_prefix}_state/checkpoint"
-    writer = update_to_table(averages, table, checkpoint, refresh)
-    return start(writer, trigger or {"processingTime": "15 seconds"}, spark, state_partitions)
+    writer = averages.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return start(writer, trigger or {"processingTime": "15 seconds"}, spark, state_partitions, emits_closed=True)
 
 
 def run_moving_average_job(spark: SparkSession, input_folder: str, output_prefix: str,
@@ -133,6 +114,10 @@ def rsi_job(spark: SparkSession, lines: DataFrame, symbol: str, folder: str, len
             time_col: str = "ts") -> tuple[list[StreamingQuery], VersionedTable]:
     """Windowed gain, loss and RSI of one symbol, printing each stage every batch.
 
+    One query reads ``lines`` and lands them under ``folder``/lines; the others
+    read them there. So a socket that serves a single client is enough, and a
+    restart goes on from lines that have already landed.
+
     One conditional aggregate yields gains, losses, their pairing and the
     RSI, so no stream-stream join is needed and a window with only gains so
     far is not held back. Prints the first ``print_rows`` raw lines, gains,
@@ -140,7 +125,12 @@ def rsi_job(spark: SparkSession, lines: DataFrame, symbol: str, folder: str, len
     windows quotes by when their line arrived (see ``timed_quotes``).
     """
     trigger = trigger or {"processingTime": "60 seconds"}
-    quotes = timed_quotes(lines, "drop", ("open", "close"), time_col)
+    queries = [start(lines.writeStream.format("parquet").option("path", f"{folder}/lines")
+                     .option("checkpointLocation", f"{folder}/landing_checkpoint"), trigger)]
+    if trigger.get("availableNow"):
+        finish(queries[0])
+    landed = spark.readStream.schema(lines.schema).parquet(literal_path(f"{folder}/lines"))
+    quotes = timed_quotes(landed, "drop", ("open", "close"), time_col)
     bars = symbol_filter(quotes, symbol).withWatermark(time_col, delay)
     totals = windowed.flatten_window(windowed.gain_loss_totals(bars, length, slide, time_col=time_col))
     table = VersionedTable(spark, f"{folder}/table", totals.schema, WINDOW_KEYS)
@@ -155,10 +145,8 @@ def rsi_job(spark: SparkSession, lines: DataFrame, symbol: str, folder: str, len
         show_batch(paired.select(*WINDOW_KEYS, rsi_value(F.col("gain"), F.col("loss")).alias("rsi")),
                    "rsi", print_rows)
 
-    queries = []
     if print_rows:
-        queries.append(start(to_console(lines.select("value"), print_rows, f"{folder}/lines_checkpoint"),
-                             trigger))
+        queries.append(start(to_console(landed.select("value"), "lines", print_rows, f"{folder}/lines_checkpoint"), trigger))
     queries.append(start(update_to_table(totals, table, f"{folder}/checkpoint", report), trigger, spark,
                          state_partitions))
     return queries, table
@@ -170,13 +158,12 @@ def rsi_from_totals(totals: DataFrame) -> DataFrame:
 
 
 def run_rsi_job(spark: SparkSession, host: str, port: int, folder: str, symbol: str = "MSFT",
-                length: str = "600 seconds", slide: str = "300 seconds", time_col: str = "ts") -> StreamingQuery:
-    """Entry point: quote lines from a socket, RSI of ``symbol`` every 60 seconds.
+                length: str = "600 seconds", slide: str = "300 seconds", time_col: str = "ts") -> list[StreamingQuery]:
+    """Entry point: quote lines from a socket, RSI of ``symbol`` every 60 seconds. Returns all queries it starts.
 
     ``time_col="arrived_at"`` windows quotes by when the socket received them.
     """
-    return rsi_job(spark, socket_lines(spark, host, port), symbol, folder, length, slide,
-                   time_col=time_col)[0][-1]
+    return rsi_job(spark, socket_lines(spark, host, port), symbol, folder, length, slide, time_col=time_col)[0]
 
 
 # Most profitable symbol per window ------------------------------------------
@@ -185,42 +172,25 @@ def top_profit_job(spark: SparkSession, lines: DataFrame, folder: str, length: s
                    slide: str = windowed.SLIDE, delay: str = "10 minutes", trigger: dict | None = None,
                    print_rows: int = ALL_ROWS, state_partitions: int | None = None,
                    time_col: str = "ts") -> StreamingQuery:
-    """The symbol with the greatest mean profit per window, printed as windows change.
+    """The symbol with the greatest mean profit per window, printed and stored once the window closes.
 
-    State holds mean profit per (window, symbol). After each batch the
-    winners of the windows it changed are recomputed from their latest rows,
-    stored as a new version in ``folder``/winners and printed.
-    ``time_col="arrived_at"`` windows quotes by when their line arrived.
+    Winners go to ``folder``/winners. ``close_windows(spark, folder + "/end")``
+    closes the last windows when the input has ended. ``time_col="arrived_at"``
+    windows quotes by when their line arrived.
     """
-    quotes = timed_quotes(lines, "drop", ("open", "close"), time_col)
-    averages = _with_window_keys(windowed.average_profit(
-        quotes.withWatermark(time_col, delay), length, slide, time_col=time_col))
-    table = VersionedTable(spark, f"{folder}/averages", averages.schema, WINDOW_KEYS,
-                           partition_by=["window_bucket"])
-    best_table = winners_table(spark, folder)
-    best_table.create()
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        best = _with_window_keys(winners(_touched(table, batch))).drop("window_end_ms")
-        best_table.write_batch(best, batch_id, folders=batch.select("window_bucket").distinct().count())
-        if print_rows:
-            show_batch(best.drop("window_bucket").orderBy("window_start"), "most profitable", print_rows)
-
-    writer = update_to_table(averages, table, f"{folder}/checkpoint", refresh)
-    return start(writer, trigger or {"processingTime": "15 seconds"}, spark, state_partitions)
+    quotes = closable(timed_quotes(lines, "drop", ("open", "close"), time_col), f"{folder}/end")
+    best = windowed.top_profit(quotes.withWatermark(time_col, delay), length, slide, time_col)
 
+    def report(batch: DataFrame, batch_id: int) -> None:
+        show_batch(batch.orderBy("window_start"), "most profitable", print_rows)
 
-def winners_table(spark: SparkSession, folder: str) -> VersionedTable:
-    schema = T.StructType([T.StructField("window_start", T.TimestampType()),
-                           T.StructField("window_end", T.TimestampType()),
-                           T.StructField("symbol", T.StringType()),
-                           T.StructField("avg_profit", T.DoubleType()),
-                           T.StructField("window_bucket", T.LongType())])
-    return VersionedTable(spark, f"{folder}/winners", schema, ["window_start"], partition_by=["window_bucket"])
+    writer = append_batches(best, f"{folder}/winners", f"{folder}/checkpoint", report)
+    return start(writer, trigger or {"processingTime": "15 seconds"}, spark, state_partitions, emits_closed=True)
 
 
-def read_winners(spark: SparkSession, folder: str) -> DataFrame:
-    return winners_table(spark, folder).latest().drop("window_bucket")
+def run_top_profit_job(spark: SparkSession, input_folder: str, folder: str) -> StreamingQuery:
+    """Entry point: watch ``input_folder`` for snapshot files, print and store each window's most profitable symbol."""
+    return top_profit_job(spark, stream_lines(spark, input_folder, with_arrival=False), folder)
 
 
 # Validation into good and quarantine tables ---------------------------------
@@ -258,46 +228,33 @@ def profit_dump_job(spark: SparkSession, lines: DataFrame, output: str, checkpoi
 
 # Several outputs from one decoded stream -------------------------------------
 
-def multi_output_job(spark: SparkSession, lines: DataFrame, folder: str, length: str = "600 seconds",
-                     slide: str = "300 seconds", delay: str = "10 minutes", trigger: dict | None = None,
-                     state_partitions: int | None = None) -> dict[str, VersionedTable]:
-    """Decode once into a quotes table, then feed gains, losses, pairs and RSI from it.
+def window_totals_job(spark: SparkSession, lines: DataFrame, folder: str, length: str = "600 seconds",
+                      slide: str = "300 seconds", delay: str = "10 minutes", trigger: dict | None = None,
+                      state_partitions: int | None = None) -> StreamingQuery:
+    """Decode lines once and add each closed window's gain and loss totals to ``folder``/totals.
+
+    It is the only stateful query behind the outputs of ``start_outputs``.
+    ``close_windows(spark, folder + "/end")`` closes the last windows when the input has ended.
+    """
+    quotes = closable(timed_quotes(lines, "drop", ("open", "close")), f"{folder}/end").withWatermark("ts", delay)
+    totals = windowed.flatten_window(windowed.gain_loss_totals(quotes, length, slide))
+    writer = (totals.writeStream.format("parquet").option("path", f"{folder}/totals")
+              .option("checkpointLocation", f"{folder}/totals_checkpoint").outputMode("append"))
+    return start(writer, trigger, spark, state_partitions, emits_closed=True)
+
+
+def start_outputs(spark: SparkSession, folder: str, trigger: dict | None = None) -> dict[str, StreamingQuery]:
+    """Start the outputs ``gains``, ``losses``, ``pairs`` and ``rsi`` of the totals, each a table under ``folder``.
 
-    The decoding stream appends typed quotes to ``folder``/quotes through the
-    file sink; four streams read that table, each with its own checkpoint and
-    result table, so one output can be restarted or rebuilt alone.
+    Each has its own checkpoint, so one can be restarted or rebuilt alone.
     """
-    quotes = decode.decode_quotes(lines, "drop", keep=(), required=("symbol", "open", "close", "ts"))
-    run(quotes.writeStream.format("parquet").option("path", f"{folder}/quotes")
-        .option("checkpointLocation", f"{folder}/quotes_checkpoint").outputMode("append"), trigger)
-    return start_multi_outputs(spark, folder, length, slide, delay, trigger, state_partitions)
-
-
-def start_multi_outputs(spark: SparkSession, folder: str, length: str, slide: str, delay: str,
-                        trigger: dict | None = None, state_partitions: int | None = None) -> dict[str, VersionedTable]:
-    """Start the four output streams over the decoded quotes together, then wait for them."""
-    decoded = (spark.readStream.schema(_decoded_schema()).parquet(f"{folder}/quotes")
-               .select(*TIMED).withWatermark("ts", delay))
-    outputs = {
-        "gains": windowed.window_gains(decoded, length, slide),
-        "losses": windowed.window_losses(decoded, length, slide),
-        "pairs": windowed.gain_loss_join(decoded, length, slide),
-        "rsi": windowed.rsi(decoded, length, slide),
-    }
-    tables, queries = {}, []
-    for name, stream in outputs.items():
-        table = VersionedTable(spark, f"{folder}/{name}", stream.schema, WINDOW_KEYS)
-        queries.append(start(update_to_table(stream, table, f"{folder}/{name}_checkpoint"), trigger, spark,
-                             state_partitions))
-        tables[name] = table
-    if trigger is None or trigger.get("availableNow"):
-        for query in queries:
-            _finish(query)
-    return tables
-
-
-def _decoded_schema() -> T.StructType:
-    return T.StructType([f for f in QUOTES.fields if f.name != "line_id"])
+    totals = spark.readStream.schema(TOTALS).parquet(literal_path(f"{folder}/totals"))
+    gain, loss = F.col("gain").isNotNull(), F.col("loss").isNotNull()
+    outputs = {"gains": totals.where(gain).drop("loss"), "losses": totals.where(loss).drop("gain"),
+               "pairs": totals.where(gain & loss), "rsi": rsi_from_totals(totals)}
+    return {name: start(rows.writeStream.format("parquet").option("path", f"{folder}/{name}")
+                        .option("checkpointLocation", f"{folder}/{name}_checkpoint").outputMode("append"), trigger)
+            for name, rows in outputs.items()}
 
 
 # Named queries ----------------------------------------------------------------
@@ -306,10 +263,9 @@ def moving_average_job_query(spark: SparkSession, folder: str) -> DataFrame:
     """Replay quote lines through the moving-average job (dropping bad input); read its files."""
     run_folder = new_run_dir(spark, "moving_average_job")
     prefix = f"{run_folder}/quotes"
-    query = moving_average_job(spark, lines_stream(spark, folder), prefix, on_error="drop",
-                               delay=REPLAY_DELAY, trigger={"availableNow": True},
-                               state_partitions=replay_partitions(spark))
-    _finish(query)
+    run_to_end(spark, lambda: moving_average_job(
+        spark, lines_stream(spark, folder), prefix, on_error="drop", delay=REPLAY_DELAY, trigger={"availableNow": True},
+        state_partitions=replay_partitions(spark)), f"{prefix}_state/end")
     return read_moving_average_files(spark, prefix)
 
 
@@ -317,10 +273,9 @@ def arrival_moving_average_job_query(spark: SparkSession, folder: str) -> DataFr
     """Replay quote lines through the moving-average job windowed by arrival time; read its files."""
     run_folder = new_run_dir(spark, "arrival_moving_average_job")
     prefix = f"{run_folder}/quotes"
-    query = moving_average_job(spark, lines_stream(spark, folder), prefix, on_error="drop",
-                               delay=REPLAY_DELAY, trigger={"availableNow": True},
-                               state_partitions=replay_partitions(spark), time_col="arrived_at")
-    _finish(query)
+    run_to_end(spark, lambda: moving_average_job(
+        spark, lines_stream(spark, folder), prefix, on_error="drop", delay=REPLAY_DELAY, trigger={"availableNow": True},
+        state_partitions=replay_partitions(spark), time_col="arrived_at"), f"{prefix}_state/end")
     return read_moving_average_files(spark, prefix)
 
 
@@ -330,7 +285,7 @@ def rsi_stream_job_query(spark: SparkSession, folder: str, symbol: str = "QZX")
     queries, table = rsi_job(spark, lines_stream(spark, folder), symbol, run_folder, delay=REPLAY_DELAY,
                              trigger={"availableNow": True}, state_partitions=replay_partitions(spark))
     for query in queries:
-        _finish(query)
+        finish(query)
     return rsi_from_totals(table.latest())
 
 
@@ -341,30 +296,30 @@ def arrival_rsi_stream_job_query(spark: SparkSession, folder: str, symbol: str =
                              trigger={"availableNow": True}, print_rows=0,
                              state_partitions=replay_partitions(spark), time_col="arrived_at")
     for query in queries:
-        _finish(query)
+        finish(query)
     return rsi_from_totals(table.latest())
 
 
 def top_profit_stream_job_query(spark: SparkSession, folder: str) -> DataFrame:
     """Replay quote lines through the top-profit job; return the final winner per window."""
     run_folder = new_run_dir(spark, "top_profit_stream_job")
-    _finish(top_profit_job(spark, lines_stream(spark, folder), run_folder, delay=REPLAY_DELAY,
-                           trigger={"availableNow": True}, print_rows=0,
-                           state_partitions=replay_partitions(spark)))
-    return read_winners(spark, run_folder)
+    run_to_end(spark, lambda: top_profit_job(
+        spark, lines_stream(spark, folder), run_folder, delay=REPLAY_DELAY, trigger={"availableNow": True},
+        state_partitions=replay_partitions(spark)), f"{run_folder}/end")
+    return read_batches(spark, f"{run_folder}/winners")
 
 
 def stream_quote_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Replay quote lines through validation; return the good-quotes table."""
     run_folder = new_run_dir(spark, "stream_quote_validation")
-    _finish(validation_job(spark, lines_stream(spark, folder), run_folder))
+    finish(validation_job(spark, lines_stream(spark, folder), run_folder))
     return read_loaded(spark, f"{run_folder}/routed")["quotes"]
 
 
 def profit_text_dump_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Replay quote lines through the profit dump; read the dumped lines back."""
     run_folder = new_run_dir(spark, "profit_text_dump")
-    _finish(profit_dump_job(spark, lines_stream(spark, folder), f"{run_folder}/out",
+    finish(profit_dump_job(spark, lines_stream(spark, folder), f"{run_folder}/out",
                             f"{run_folder}/checkpoint"))
     return spark.read.text(f"{run_folder}/out").select(F.col("value").alias("line"))
 
@@ -372,15 +327,11 @@ def profit_text_dump_stream(spark: SparkSession, folder: str) -> DataFrame:
 def rsi_multi_output_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Replay quote lines through the multi-output job; return its RSI output."""
     run_folder = new_run_dir(spark, "rsi_multi_output")
-    tables = multi_output_job(spark, lines_stream(spark, folder), run_folder, delay=REPLAY_DELAY,
-                              trigger={"availableNow": True}, state_partitions=replay_partitions(spark))
-    return tables["rsi"].latest()
-
-
-def _finish(query: StreamingQuery) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    run_to_end(spark, lambda: window_totals_job(spark, lines_stream(spark, folder), run_folder, delay=REPLAY_DELAY,
+                                                state_partitions=replay_partitions(spark)), f"{run_folder}/end")
+    for query in start_outputs(spark, run_folder).values():
+        finish(query)
+    return spark.read.parquet(literal_path(f"{run_folder}/rsi"))
 
 
 # Reference SQL (DuckDB) for the replayed jobs, built on the good-line

@@ -1,12 +1,11 @@
 """Running streaming queries and storing their results exactly once.
 
-Stateful aggregates run in ``update`` mode: each micro-batch emits only the
+Aggregates whose results are wanted while they still change run in ``update`` mode: each micro-batch emits only the
 rows whose aggregate changed. ``VersionedTable`` stores those rows under
 ``batch=<id>`` folders; a retried batch overwrites its own folder, so output
 is exactly-once, and readers take each key's row from its latest batch.
-Unlike ``append`` mode, no window waits for the watermark to pass it before
-it is visible, so a finite replay yields every window, and a quiet key never
-holds back others.
+Outputs that want each window once, when it closes, are in
+``tickwise.streaming.closing``.
 """
 
 from __future__ import annotations
@@ -20,14 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwise.session import folder_listing, literal_path, output_tasks, temporary_conf
+from tickwise.session import folder_listing, literal_path, temporary_conf
 
 BATCH_COL = "batch"
 
-# A refresh lists at most this many folders of the first partition column by
-# path; a batch that touches more reads the whole table, pruned by a filter.
-MAX_LISTED_FOLDERS = 512
-
 
 def stream_conf(spark: SparkSession, settings: dict[str, str] | None):
     """Apply session settings while a stream starts; the stream keeps its own copy.
@@ -49,16 +44,17 @@ def replay_partitions(spark: SparkSession) -> int:
 
 
 def start(writer, trigger: dict | None = None, spark: SparkSession | None = None,
-          state_partitions: int | None = None) -> StreamingQuery:
+          state_partitions: int | None = None, emits_closed: bool = False) -> StreamingQuery:
     """Start a DataStreamWriter with a trigger (``{"availableNow": True}`` by default).
 
     A run that drains what has landed and stops (``availableNow``) skips the
     extra batches that only move the watermark: update-mode outputs do not
-    change in them, and the next run evicts expired state instead.
+    change in them, and the next run evicts expired state instead. A query
+    that ``emits_closed`` windows needs those batches.
     """
     trigger = trigger or {"availableNow": True}
     settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-    if trigger.get("availableNow"):
+    if trigger.get("availableNow") and not emits_closed:
         settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
     with stream_conf(spark, settings) if spark is not None else contextlib.nullcontext():
         return writer.trigger(**trigger).start()
@@ -76,75 +72,32 @@ def run(writer, trigger: dict | None = None, spark: SparkSession | None = None,
 
 
 class VersionedTable:
-    """Rows emitted by an update-mode stream, kept per batch, read as latest per key.
-
-    ``partition_by`` (for example ``window_end_ms``) lays rows out so that a
-    refresh of a few windows reads only their folders.
-    """
+    """Rows emitted by an update-mode stream, kept per batch, read as latest per key."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
-                 partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
-        self.partition_by = list(partition_by)
-
-    def _full_schema(self) -> T.StructType:
-        fields = list(self.schema.fields)
-        return T.StructType(fields + [T.StructField(BATCH_COL, T.LongType())])
 
     def create(self) -> None:
         """Write an empty version so the table is readable before the first batch."""
         self.write_batch(self.spark.createDataFrame([], self.schema), -1)
 
-    def write_batch(self, rows: DataFrame, batch_id: int, folders: int | None = None) -> None:
-        """Store one batch's rows; a retry of the same batch replaces them.
-
-        With ``partition_by`` the rows are first clustered by those columns,
-        so each folder of a batch gets one file however many state
-        partitions produced its rows, and the folders are written in
-        parallel by one task each (up to ``output_tasks``). ``folders`` is
-        the number of distinct ``partition_by`` values in ``rows``; it is
-        counted from ``rows`` when not given, so pass it or persist ``rows``.
-        """
-        if self.partition_by:
-            if folders is None:
-                cap = output_tasks(self.spark)
-                folders = rows.select(*self.partition_by).distinct().limit(cap).count()
-            rows = rows.repartition(output_tasks(self.spark, folders), *self.partition_by)
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one batch's rows; a retry of the same batch replaces them."""
         (rows.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*self.partition_by, BATCH_COL).parquet(self.path))
+         .partitionBy(BATCH_COL).parquet(self.path))
 
     def versions(self) -> DataFrame:
+        schema = T.StructType([*self.schema.fields, T.StructField(BATCH_COL, T.LongType())])
         with folder_listing(self.spark):
-            return self.spark.read.schema(self._full_schema()).parquet(literal_path(self.path))
-
-    def versions_in(self, values: DataFrame) -> DataFrame:
-        """Versions whose first partition column takes a value found in ``values``.
-
-        Only the folders of those values are listed and read, so refreshing
-        a live stream's latest windows costs the same after a year as on
-        its first day. ``values`` is small (for example the hours a batch
-        touched); if it holds more than ``MAX_LISTED_FOLDERS`` distinct
-        values, the whole table is read and filtered instead.
-        """
-        column = self.partition_by[0]
-        found = [r[0] for r in values.select(column).distinct().limit(MAX_LISTED_FOLDERS + 1).collect()]
-        if len(found) > MAX_LISTED_FOLDERS or any(v is None for v in found):
-            return self.versions().join(values.select(column).distinct(), column, "left_semi")
-        if not found:
-            return self.spark.createDataFrame([], self._full_schema())
-        folders = ",".join(str(v) for v in sorted(found))
-        root = literal_path(self.path.rstrip("/"))
-        with folder_listing(self.spark):
-            return (self.spark.read.schema(self._full_schema()).option("basePath", self.path)
-                    .parquet(f"{root}/{column}={{{folders}}}"))
+            return self.spark.read.schema(schema).parquet(literal_path(self.path))
 
-    def latest(self, versions: DataFrame | None = None) -> DataFrame:
+    def latest(self) -> DataFrame:
         """Each key's row from the latest batch that emitted it."""
-        versions = self.versions() if versions is None else versions
+        versions = self.versions()
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
         if not values:
             return versions.select(*self.keys).distinct()
@@ -159,21 +112,19 @@ def update_to_table(stream: DataFrame, table: VersionedTable, checkpoint: str,
     """A DataStreamWriter storing an update-mode stream into ``table``.
 
     ``on_batch`` runs after the batch is stored, for refreshes and printing.
-    A batch used more than once (a refresh, or counting the folders of a
-    partitioned table) is persisted first, so the stateful plan behind it
-    runs once rather than once per use.
+    The batch is then persisted first, so the stateful plan behind it runs once
+    rather than once per use.
     """
     table.create()
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if on_batch is None and not table.partition_by:
+        if on_batch is None:
             table.write_batch(batch, batch_id)
             return
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             table.write_batch(batch, batch_id)
-            if on_batch:
-                on_batch(batch, batch_id)
+            on_batch(batch, batch_id)
         finally:
             batch.unpersist()
 
@@ -183,9 +134,3 @@ def update_to_table(stream: DataFrame, table: VersionedTable, checkpoint: str,
 
 #: As many rows as a batch can print: every window's result, of which a batch has few.
 ALL_ROWS = 2**31 - 1
-
-
-def show_batch(batch: DataFrame, title: str, rows: int = 10) -> None:
-    """Print the first rows of a batch under a title, like a console sink."""
-    print(f"-------- {title} --------")
-    batch.show(rows, truncate=False)

@@ -9,10 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.operators import text
 from tickwise.session import new_run_dir
+from tickwise.sinks.files import show_batch
 from tickwise.sources.lines import socket_lines
 from tickwise.sources.tables import stream_table
 from tickwise.streaming.bar_streams import REPLAY_DELAY
-from tickwise.streaming.runner import ALL_ROWS, VersionedTable, replay_partitions, show_batch, start, update_to_table
+from tickwise.streaming.closing import finish
+from tickwise.streaming.runner import ALL_ROWS, VersionedTable, replay_partitions, start, update_to_table
 
 
 def text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -112,18 +114,17 @@ def run_token_window_reduce(spark: SparkSession, host: str, port: int, folder: s
     return token_window_reduce_job(spark, lines, folder)[0]
 
 
-# Named queries ----------------------------------------------------------------
+def run_windowed_lines(spark: SparkSession, host: str, port: int, folder: str) -> StreamingQuery:
+    """Entry point: lines from a socket, printed every 10 seconds for each window that holds them."""
+    return windowed_lines_job(spark, socket_lines(spark, host, port).withColumnRenamed("arrived_at", "ts"), folder)
 
-def _finish(query: StreamingQuery) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
 
+# Named queries ----------------------------------------------------------------
 
 def running_word_count_job_query(spark: SparkSession, folder: str) -> DataFrame:
     """Replay text lines through the running word count; return the final counts."""
     run_folder = new_run_dir(spark, "running_word_count")
-    _finish(running_word_count_job(spark, text_stream(spark, folder).select("value"), run_folder,
+    finish(running_word_count_job(spark, text_stream(spark, folder).select("value"), run_folder,
                                    trigger={"availableNow": True}, print_rows=0,
                                    state_partitions=replay_partitions(spark)))
     return read_word_counts(spark, run_folder)
@@ -135,13 +136,13 @@ def token_window_reduce_job_query(spark: SparkSession, folder: str) -> DataFrame
     query, table = token_window_reduce_job(spark, text_stream(spark, folder).select("ts", "value"), run_folder,
                                            delay=REPLAY_DELAY, trigger={"availableNow": True}, print_rows=0,
                                            state_partitions=replay_partitions(spark))
-    _finish(query)
+    finish(query)
     return table.latest()
 
 
 def windowed_lines_job_query(spark: SparkSession, folder: str) -> DataFrame:
     """Replay text lines through the windowed-lines job; return every emitted row."""
     run_folder = new_run_dir(spark, "windowed_lines")
-    _finish(windowed_lines_job(spark, text_stream(spark, folder).select("line_id", "ts", "value"), run_folder,
+    finish(windowed_lines_job(spark, text_stream(spark, folder).select("line_id", "ts", "value"), run_folder,
                                trigger={"availableNow": True}, print_rows=0))
     return spark.read.parquet(f"{run_folder}/rows").drop("batch")
