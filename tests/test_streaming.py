@@ -240,6 +240,7 @@ def test_validation_stream_restart_routes_each_line_once(spark, scratch):
     again = run()
     assert (again["quotes"].count(), again["bad_lines"].count(), again["bad_quotes"].count()) == (8, 1, 1)
     assert again["bad_lines"].first().file_name.endswith("file_bad.json")
+    assert again["bad_quotes"].first().file_name.endswith("file_bad.json")
 
 
 def test_each_window_is_emitted_once_across_a_restart(spark, scratch):

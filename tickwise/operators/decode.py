@@ -221,7 +221,7 @@ ROUTED_KINDS = ("quotes", "bad_lines", "bad_quotes")
 ROUTED_COLUMNS = {
     "quotes": ("line_id", "position", "symbol", "ts", "open", "high", "low", "close", "volume"),
     "bad_lines": ("line_id", "file_name", "value"),
-    "bad_quotes": ("line_id", "position", "symbol"),
+    "bad_quotes": ("line_id", "file_name", "position", "symbol"),
 }
 _ROW_TYPES = (("kind", T.StringType()), ("position", T.IntegerType()), ("symbol", T.StringType()),
               ("ts", T.TimestampType()), ("open", T.DoubleType()), ("high", T.DoubleType()),
@@ -234,7 +234,7 @@ def route_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     A bad line gives one ``bad_lines`` row (its ``line_id``, ``file_name``
     and raw ``value``); each quote of a good line gives a ``quotes`` row
     (typed fields) or, when its symbol, open or close is missing or
-    malformed, a ``bad_quotes`` row (its position and symbol). Columns are
+    malformed, a ``bad_quotes`` row (its line's ``file_name``, position and symbol). Columns are
     ``kind``, ``line_id``, ``file_name``, ``value`` and the quote columns;
     fields a kind does not use are null. One generator and one projection in
     generated code: a job writes all three tables from a single scan and
@@ -257,7 +257,7 @@ def route_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     fields.update({name: F.when(is_quote, typed[name]) for name in ("ts", "open", "high", "low", "close", "volume")})
     return exploded.select(
         fields["kind"].alias("kind"), *[c for c in ("line_id",) if c in exploded.columns],
-        *[F.when(is_line, F.col(c)).alias(c) for c in ("file_name", "value") if c in exploded.columns],
+        *[F.when(rows, F.col(c)).alias(c) for c, rows in (("file_name", ~is_quote), ("value", is_line)) if c in exploded.columns],
         *[fields[name].cast(dtype).alias(name) for name, dtype in _ROW_TYPES[1:]])
 
 

@@ -134,7 +134,7 @@ def token_window_reduce_job_query(spark: SparkSession, folder: str) -> DataFrame
     """Replay text lines through the keyless window reduce; return the final windows."""
     run_folder = new_run_dir(spark, "token_window_reduce")
     query, table = token_window_reduce_job(spark, text_stream(spark, folder).select("ts", "value"), run_folder,
-                                           delay=REPLAY_DELAY, trigger={"availableNow": True}, print_rows=0,
+                                           delay=REPLAY_DELAY, trigger={"availableNow": True},
                                            state_partitions=replay_partitions(spark))
     finish(query)
     return table.latest()
@@ -144,5 +144,5 @@ def windowed_lines_job_query(spark: SparkSession, folder: str) -> DataFrame:
     """Replay text lines through the windowed-lines job; return every emitted row."""
     run_folder = new_run_dir(spark, "windowed_lines")
     finish(windowed_lines_job(spark, text_stream(spark, folder).select("line_id", "ts", "value"), run_folder,
-                               trigger={"availableNow": True}, print_rows=0))
+                               trigger={"availableNow": True}))
     return spark.read.parquet(f"{run_folder}/rows").drop("batch")
