@@ -86,9 +86,8 @@ def surrogate(key: str, kind: str, value: str, attempt: int = 0) -> str:
         return ".".join(str(1 + next(numbers) % 254) for _ in range(4))
     if kind.startswith("given"):
         names = _GIVEN[f"{'latin' if value.isascii() or value < 'Ͱ' else 'cyrillic'}-{kind[6:]}"]
-        name = names[next(numbers) % len(names)]
-        # When the list is used up, a second name tells values apart.
-        return (name + "-" + names[next(numbers) % len(names)] * (attempt // len(names)) if attempt >= len(names) else name).lower()
+        # Values that still clash get double names, then longer ones, so few attempts do for any number of them.
+        return "-".join(names[next(numbers) % len(names)] for _ in range(1 + attempt // 2)).lower()
     if kind == "surname":
         syllables = _SYLLABLES["latin" if value < "Ͱ" else "cyrillic"]
         return "".join(syllables[next(numbers) % len(syllables)] for _ in range(3 + attempt // 8))
@@ -98,7 +97,8 @@ def surrogate(key: str, kind: str, value: str, attempt: int = 0) -> str:
                   chr((65 if c.isupper() else 97) + next(numbers) % (6 if only_hex else 26)) for i, c in enumerate(value))
     if kind == "card" and _checksum(value) == 0:
         out = next(out[:-1] + d for d in "0123456789" if _checksum(out[:-1] + d) == 0)
-    return out
+    # Short addresses of one form can all be taken: then they grow.
+    return "".join(chr(97 + next(numbers) % 26) for _ in range(attempt // 4)) + out if kind == "email" else out
 
 
 def _written(original: str, kind: str, new: str) -> str:
@@ -107,7 +107,8 @@ def _written(original: str, kind: str, new: str) -> str:
         digits = iter(new)
         return "".join(next(digits) if c.isdecimal() else c for c in original)
     if kind == "email":
-        return "".join(n.upper() if c.isupper() else n for c, n in zip(original, new))
+        more = max(0, len(new) - len(original))
+        return (new[:more].upper() if original.isupper() else new[:more]) + "".join(n.upper() if c.isupper() else n for c, n in zip(original, new[more:]))
     if kind == "surname" or kind.startswith("given"):
         return new.upper() if original.isupper() and len(original) > 1 else new.title()
     return new
