@@ -31,8 +31,8 @@ from tickwise.session import new_run_dir
 
 END_ID = 1
 WORD_TOKENIZER = "word_bpe_49k.json"
-#: Words, and runs of letters or signs, whose ids a Python worker remembers; beyond it, it starts afresh.
-WORDS_KEPT, RUNS_KEPT = 250_000, 600_000
+#: Words, and runs of letters or signs, whose ids a Python worker remembers: up to twice as many.
+WORDS_KEPT, RUNS_KEPT = 75_000, 200_000
 
 TOKEN_SCHEMA = T.StructType([
     T.StructField("doc_id", T.LongType()),
@@ -55,7 +55,8 @@ class WordEncoder(dict):
 
     The tokenizer drops white space and never joins text across it, so a
     document's ids are those of its space-separated words in order. Words recur,
-    and looking one up is far cheaper than encoding it again.
+    and looking one up is far cheaper than encoding it again. When memory is
+    full, words not seen since it was last full are forgotten.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -64,11 +65,18 @@ class WordEncoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.runs: dict[str, bytes] = {}
+        self.older_words: dict[str, bytes] = {}
+        self.older_runs: dict[str, bytes] = {}
         self.byte_letters: dict[str, str] = {}
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= WORDS_KEPT:
+            self.older_words = dict(self)
             self.clear()
+        ids = self.older_words.get(word)
+        if ids is not None:
+            self[word] = ids
+            return ids
         if _PLAIN.fullmatch(word):
             ids = b"".join([self.runs.get(run) or self._run(run) for run in _RUNS.findall(word.lower())])
         else:
@@ -80,9 +88,12 @@ class WordEncoder(dict):
     def _run(self, run: str) -> bytes:
         """Ids of one run of lower-case letters or of signs: only the merges are left to do."""
         if len(self.runs) >= RUNS_KEPT:
-            self.runs.clear()
-        text = run if run.isascii() else "".join([self.byte_letters.get(c) or self._letter(c) for c in run])
-        ids = self.runs[run] = _packed([token.id for token in self.tokenizer.model.tokenize(text)])
+            self.older_runs, self.runs = self.runs, {}
+        ids = self.older_runs.get(run)
+        if ids is None:
+            text = run if run.isascii() else "".join([self.byte_letters.get(c) or self._letter(c) for c in run])
+            ids = _packed([token.id for token in self.tokenizer.model.tokenize(text)])
+        self.runs[run] = ids
         return ids
 
     def _letter(self, letter: str) -> str:
