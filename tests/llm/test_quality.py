@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from tickwise.llm.quality import co_trained, document_quality, good_documents, with_scores
+from tickwise.llm.quality import co_trained, document_quality, good_documents, spread_over_languages, with_scores
 
 # Made-up words: the insults mark toxic documents.
 PLAIN, INSULTS = [f"word{i}" for i in range(200)], ["blorg", "snarf", "grumf"]
@@ -33,6 +33,31 @@ def test_held_out_documents_are_told_apart(spark, tmp_path):
     assert sorted(map(str, document_quality(spark, str(tmp_path)).collect())) == sorted(map(str, got.values()))
 
 
+def test_inflected_insults_of_a_small_language(spark):
+    """Its few labelled toxic documents share no form of the insult, only how it begins."""
+    rng = random.Random(4)
+    rows = [(*r[:3], "en", *r[4:]) for r in table(rng, 1200)]
+    for i in range(1200, 1500):
+        # Made-up words again; every insult has an ending of its own.
+        words, toxic = rng.choices([f"{a}{b}ek" for a in "bdfgklmnp" for b in "aeiou"], k=80), i % 8 == 0
+        for at in rng.sample(range(80), 3 * toxic):
+            words[at] = f"zmurk{rng.choice('aeiou')}{rng.randrange(10**6)}"
+        rows.append((i, " ".join(words), f"s{rng.randrange(5)}", "xx", 1, int(toxic)))
+    docs = spark.createDataFrame([r[:4] for r in rows], "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(r[0], *r[4:]) for r in rows if r[0] < 1350], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in good_documents(docs, labels).collect()}
+    held_out = [(r[5], r[0] in kept) for r in rows if r[0] >= 1350]
+    assert np.mean([keep for toxic, keep in held_out if toxic]) < 0.1
+    assert np.mean([keep for toxic, keep in held_out if not toxic]) > 0.95
+
+
+def test_small_languages_stay_whole_in_samples(spark):
+    ids = spark.range(10_000).selectExpr("id as doc_id", "case when id < 50 then 'xx' when id < 4000 then 'de' else 'en' end as lang")
+    got = {r.lang: r["count"] for r in spread_over_languages(ids, 1050).groupBy("lang").count().collect()}
+    assert got["xx"] == 50 and all(400 < got[lang] < 600 for lang in ("de", "en"))
+    assert spread_over_languages(ids, 10_000).count() == 10_000
+
+
 def test_views_teach_each_other():
     """Only the first view is of use with few labels; the second learns from what it is told."""
     rng = np.random.default_rng(2)

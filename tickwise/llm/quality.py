@@ -8,11 +8,16 @@ confident about, and the other learns from them too. At the end, both scores are
 calibrated together on labelled documents kept apart, and all documents are
 scored.
 
-Models are fitted on bounded samples: ``LABELLED`` labelled documents and
-``UNLABELLED`` others, those whose ids hash lowest. The words are the
-``WORDS`` that tell good from bad documents best in the sample, where near copies
-count once, lest the words of a text copied often pass for telling ones.
-Everything else covers all documents.
+Models are fitted on bounded samples: about ``LABELLED`` labelled documents, of
+which each language gets an equal share as far as it has them, and ``UNLABELLED``
+others. The words are the ``WORDS`` that tell good from bad documents best in the
+sample, where near copies count once, lest the words of a text copied often pass
+for telling ones. Everything else covers all documents.
+
+Insults of a language with few labels, or in many inflected forms, are too rare
+for that one by one. So each language also has marks of toxic documents: words,
+and beginnings that many words of a document share. Two features tell whether a
+document has marks of either sort, with weights learnt from all languages.
 
 A null text has no words and a length of zero. Labels with a null, and labels
 that contradict each other for an id, aren't used. Without labels of both kinds
@@ -22,6 +27,7 @@ nothing can be learnt: every document then scores 1 and is kept.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -41,6 +47,10 @@ CONFIDENT = 0.95
 KEEP_FROM = 0.5
 #: A telling word changes the log odds by this much at least, and by so many standard errors.
 LEAST_ODDS, LEAST_Z = 2.0, 3.0
+#: Bytes of word beginnings, which count where at least one word in ``COMMON`` has them.
+STEMS, COMMON = (4, 5, 6, 7, 8, 10, 12), 100
+#: At least this share of the documents with a mark are toxic.
+TOXIC_SHARE = 0.9
 
 _SPLIT = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b >= 128 else 32 for b in range(256))
 _CAPITALS, _DIGITS = bytes(range(65, 91)), bytes(range(48, 58))
@@ -57,6 +67,17 @@ def words_of(text: str | None) -> set[bytes]:
     return set(_split(text))
 
 
+def traits_of(words: list[bytes]) -> set[bytes]:
+    """What can mark a toxic document: its words, and common beginnings (with a hyphen, which no word has)."""
+    out, least = set(words), len(words) / COMMON
+    for n in STEMS:
+        counts = Counter([w[:n] for w in words if len(w) >= n])
+        common = {stem for stem, k in counts.items() if k >= least}
+        words = [w for w in words if w[:n] in common]
+        out |= {stem + b"-" for stem in common}
+    return out
+
+
 def _bucket(value: str | None, n: int) -> int:
     return zlib.crc32((value or "").encode("utf-8", "surrogatepass")) % n
 
@@ -76,16 +97,23 @@ def metadata_of(text: str | None, source: str | None, lang: str | None, n_distin
 
 class Model(NamedTuple):
     words: dict[bytes, int]
+    marks: dict[str | None, set[bytes]]
     by_text: np.ndarray
     by_metadata: np.ndarray
     combined: np.ndarray
 
 
-def features(text: str | None, source: str | None, lang: str | None, words: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+def features(text: str | None, source: str | None, lang: str | None, words: dict[bytes, int],
+             marks: dict[str | None, set[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """What either classifier sees of a document."""
-    found = words_of(text)
-    has = np.zeros(len(words))
+    every = _split(text)
+    found = set(every)
+    has = np.zeros(len(words) + 2)
     has[[words[w] for w in words.keys() & found]] = 1
+    if lang in marks:
+        marked = marks[lang] & traits_of(every)
+        stems = sum(mark.endswith(b"-") for mark in marked)
+        has[-2:] = len(marked) > stems, 3 * (stems > 0)  # so large that few examples do for its weight
     return has, metadata_of(text, source, lang, len(found))
 
 
@@ -166,26 +194,74 @@ def _telling_words(sample: DataFrame) -> list[str]:
     return [r.word for r in found.orderBy(F.desc(F.col("odds") / F.col("error")), "word").limit(WORDS).collect()]
 
 
+def toxic_marks(sample: DataFrame) -> dict[str | None, set[bytes]]:
+    """Traits of toxic documents by language, from columns text, lang and toxic.
+
+    Chance alone would give a language less than one such trait: the bound on the
+    odds of so many toxic documents among those with a trait is below one in the
+    number of traits tried. A trait gives way to a shorter beginning that marks more
+    documents, as single forms of a word also turn up elsewhere.
+    """
+    @F.arrow_udf(T.ArrayType(T.BinaryType()))
+    def traits(texts: pa.Array) -> pa.Array:
+        return pa.array([[w for w in traits_of(_split(t.as_py())) if len(w) < 60] for t in texts], pa.list_(pa.binary()))
+
+    shares = {r.lang: r.share for r in sample.groupBy("lang").agg(F.avg("toxic").alias("share")).collect() if 0 < r.share < 1}
+    counts = stored(sample.select("lang", "toxic", F.explode(traits("text")).alias("trait")).groupBy("lang", "trait")
+                    .agg(F.count("*").alias("n"), F.sum("toxic").alias("k")).where("n >= 3"), "traits")
+    tried = {r.lang: r["count"] for r in counts.groupBy("lang").count().collect()}
+    found: dict[str | None, dict[bytes, int]] = {}
+    for r in counts.where(F.col("k") >= TOXIC_SHARE * F.col("n")).toLocalIterator():
+        if r.lang in shares:
+            share, others = shares[r.lang], r.n - r.k
+            surprise = r.k * np.log(r.k / r.n / share) + (others * np.log(others / r.n / (1 - share)) if others else 0)
+            if r.k / r.n > share and surprise >= np.log(tried[r.lang]):
+                found.setdefault(r.lang, {})[bytes(r.trait)] = r.k
+    beginnings = lambda trait: [trait[:n] + b"-" for n in STEMS if n < len(trait.rstrip(b"-"))]
+    return {lang: {trait for trait, k in of.items() if all(of.get(b, 0) <= k for b in beginnings(trait))} for lang, of in found.items()}
+
+
+def spread_over_languages(ids: DataFrame, most: int) -> DataFrame:
+    """About ``most`` rows of ``ids`` (doc_id, lang, ...): all of small languages, equal numbers of others."""
+    group = F.pmod(F.xxhash64("lang"), F.lit(1024))
+    sizes = {r.language: r["count"] for r in ids.groupBy(group.alias("language")).count().collect()}
+    left, each = most, most
+    for i, size in enumerate(sorted(sizes.values())):
+        each = left / (len(sizes) - i)
+        if size > each:
+            break
+        left, each = left - size, most
+    large = [(g, each / size) for g, size in sizes.items() if size > each]
+    if not large:
+        return ids
+    share = F.create_map(*(F.lit(x) for pair in large for x in pair))[group]
+    place = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
+    return ids.where(F.coalesce(share, F.lit(1.0)) > place)
+
+
 def trained(docs: DataFrame, labels: DataFrame) -> Model | None:
     """Fit both classifiers on samples; None when the labels are all of one kind."""
     good = F.when((F.col("quality") == 1) & (F.col("toxic") == 0), 1).otherwise(0)
-    known = (labels.where("doc_id is not null and quality is not null and toxic is not null").select("doc_id", good.alias("good"))
-             .groupBy("doc_id").agg(F.min("good").alias("good"), F.max("good").alias("most")).where("good = most").drop("most"))
+    known = (labels.where("doc_id is not null and quality is not null and toxic is not null").select("doc_id", "toxic", good.alias("good"))
+             .groupBy("doc_id").agg(F.min("good").alias("good"), F.max("good").alias("most"), F.max(F.when(F.col("toxic") == 0, 0).otherwise(1)).alias("toxic"))
+             .where("good = most").drop("most"))
     order = F.xxhash64("doc_id", F.lit("sample"))
-    ids = docs.select("doc_id").distinct()
-    labelled = ids.join(known, "doc_id").orderBy(order, "doc_id").limit(LABELLED)
-    others = ids.join(known, "doc_id", "left_anti").orderBy(order, "doc_id").limit(UNLABELLED).select("doc_id", F.lit(None).cast("int").alias("good"))
+    ids = docs.groupBy("doc_id").agg(F.min("lang").alias("lang"))
+    labelled = spread_over_languages(ids.join(known, "doc_id"), LABELLED).select("doc_id", "good", "toxic")
+    others = (ids.join(known, "doc_id", "left_anti").orderBy(order, "doc_id").limit(UNLABELLED)
+              .select("doc_id", F.lit(None).cast("int").alias("good"), F.lit(None).cast("int").alias("toxic")))
     chosen = stored(labelled.union(others), "sample-ids")
-    # At most LABELLED + UNLABELLED ids are broadcast.
+    # About LABELLED + UNLABELLED ids are broadcast.
     sample = stored(docs.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen), "doc_id")
                     .withColumn("sketch", _sketch()("text")).dropDuplicates(["sketch", "good"]), "sample")
     if sample.where("good is not null").select("good").distinct().count() < 2:
         return None
     words = {w.encode(): i for i, w in enumerate(_telling_words(sample.where("good is not null")))}
+    marks = toxic_marks(sample.where("good is not null"))
 
     @F.arrow_udf(T.ArrayType(T.FloatType()))
     def seen(texts: pa.Array, sources: pa.Array, langs: pa.Array) -> pa.Array:
-        return pa.array([np.concatenate(features(t.as_py(), s.as_py(), l.as_py(), words)).astype(np.float32)
+        return pa.array([np.concatenate(features(t.as_py(), s.as_py(), l.as_py(), words, marks)).astype(np.float32)
                          for t, s, l in zip(texts, sources, langs)], pa.list_(pa.float32()))
 
     rows = sample.select("doc_id", "good", seen("text", "source", "lang").alias("x")).orderBy("doc_id").toArrow()
@@ -196,7 +272,7 @@ def trained(docs: DataFrame, labels: DataFrame) -> Model | None:
         apart[np.flatnonzero(label == kind)[::4]] = True
     if any((label[~apart] == kind).sum() == 0 for kind in (0, 1)):
         return None
-    return Model(words, *co_trained([x[:, :len(words)], x[:, len(words):]], label, apart))
+    return Model(words, marks, *co_trained([x[:, :len(words) + 2], x[:, len(words) + 2:]], label, apart))
 
 
 def with_scores(docs: DataFrame, labels: DataFrame, column: str = "scores") -> DataFrame:
@@ -214,7 +290,7 @@ def with_scores(docs: DataFrame, labels: DataFrame, column: str = "scores") -> D
     def score(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         m = shared.value
         for texts, sources, langs in batches:
-            x = [features(t.as_py(), s.as_py(), l.as_py(), m.words) for t, s, l in zip(texts, sources, langs)]
+            x = [features(t.as_py(), s.as_py(), l.as_py(), m.words, m.marks) for t, s, l in zip(texts, sources, langs)]
             odds = [_odds(np.stack([row[i] for row in x]), part) for i, part in enumerate((m.by_text, m.by_metadata))] if x else [np.zeros(0)] * 2
             scores = _chance(_odds(np.stack(odds, axis=1), m.combined))
             yield pa.StructArray.from_arrays([pa.array(v, pa.float64()) for v in (*odds, scores)], names=["text", "metadata", "score"])
