@@ -8,6 +8,10 @@ form: letters stay letters, digits digits, a valid card checksum stays valid. A
 name keeps its script and the gender that its form of address tells; once found,
 it is replaced everywhere in the document.
 
+Phone numbers are told by a plus sign, a leading zero, or the usual grouping of
+American, French, Spanish, German and Russian ones, and by their number of digits.
+Nine digits in one go may be anything, so they stay.
+
 No two values of a kind may share a surrogate, and no surrogate may be a value
 that occurs in the corpus. All distinct values are checked for that, and those
 that clash get the next surrogate until none does.
@@ -20,6 +24,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from hashlib import blake2b
+from ipaddress import IPv6Address
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,13 +39,29 @@ TRIAL_KEY = "trial"
 _KINDS = re.compile(r"""
     (?P<email>(?<![\w.%+-])[\w.%+-]++@(?:[\w-]+\.)+[A-Za-z]{2,})
   | (?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))
-  | (?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3}[ .-]\d{4}(?!\w))
+  | (?P<ip6>(?<![\w:.])(?=[0-9a-fA-F:]*\d)(?:[0-9a-fA-F]{0,4}:){2,7}(?:\d{1,3}(?:\.\d{1,3}){3}|[0-9a-fA-F]{0,4})(?![\w:]|\.\d))
   | (?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))
+  | (?P<phone>(?<![\w.])(?:
+        (?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3}[ .-]\d{4}  # +1 (415) 555-0123
+      | \+\d(?:[ ./()-]{0,3}\d){7,14}                                          # +49 30 12345678
+      | 00[1-9](?:[ ./()-]{0,3}\d){7,12}(?![ -]\d)                             # 0049 30 12345678
+      | 0[1-9](?:[ .-]\d\d){4}(?![ -]\d{3})                                    # 06 12 34 56 78
+      | (?:[78][ -]?)?\(?\d{3}\)?[ -]?\d{3}[ -]\d\d[ -]\d\d(?![ -]\d)          # 8 (495) 123-45-67
+      | [6-9]\d\d(?:[ -]\d{3}){2}(?![ -]\d)                                    # 612 345 678
+      | [6-9]\d\d(?:[ -]\d\d){3}(?![ -]\d)                                     # 612 34 56 78
+      | [89]\d[ -]\d{3}[ -]\d\d[ -]\d\d(?![ -]\d)                              # 91 123 45 67
+    )(?!\w))
   | (?P<card>(?<![\w-])(?:\d[ -]?){12,18}\d(?![\w-]))
+  | (?P<phone_>(?<![\w.,-])(?!\d\d[./-]\d\d?[./-](?:19|20)\d\d(?!\d))(?:       # not a date
+        \(0\d{1,4}\)(?:[ ./-]{0,3}\d){5,9}                                     # (030) 123456
+      | 0[1-9](?:[ ./-]{0,3}\d){7,10}                                          # 030 12345678, 0171/1234567
+    )(?!\w))
   | (?P<token>(?<!\w)(?:AKIA[0-9A-Z]{16}|gh[pousr]_\w{36}|sk-[\w-]{20,}|[0-9a-fA-F]{32,128})(?!\w))
 """, re.X)
 #: Forms of address: of men, of women, of either.
-_ADDRESS = re.compile(r"\b(?:(?P<m>Mr|Herr|Señor|Monsieur|Господин)|(?P<f>Mrs|Ms|Miss|Frau|Señora|Madame|Госпожа)|Dr|Prof)\.? "
+#: An M. after a number or a capital, or before a word that opens English sentences, ends a sentence.
+_ADDRESS = re.compile(r"\b(?:(?P<m>Mr|Herr|Señor|Sr|Monsieur|(?<![\dA-Z] )M(?=\. (?!(?:The|This|That|These|Then|There|It|In|He|She|We|You|And|But|If|A|As|At|On|For|When)\b))|Господин)"
+                      r"|(?P<f>Mrs|Ms|Miss|Frau|Señora|Señorita|Sra|Srta|Madame|Mademoiselle|Mme|Mlle|Госпожа)|Dr|Prof)\.? "
                       r"(?P<names>[^\W\d_a-zа-я][\w'-]+(?: [^\W\d_a-zа-я][\w'-]+)?)")
 _HAS_VALUES = re.compile(r"[0-9@]|sk-")
 
@@ -76,6 +97,8 @@ def canonical(kind: str, text: str) -> str:
     """What all ways to write a value have in common."""
     if kind in ("phone", "card", "ssn"):
         return "".join(c for c in text if c.isdecimal())
+    if kind == "ip6":
+        return IPv6Address(text).exploded
     return text.lower() if kind != "token" else text
 
 
@@ -84,6 +107,9 @@ def surrogate(key: str, kind: str, value: str, attempt: int = 0) -> str:
     numbers = _stream(key, kind, value, attempt)
     if kind == "ip":
         return ".".join(str(1 + next(numbers) % 254) for _ in range(4))
+    if kind == "ip6":
+        # Groups of zeros stay, so that short addresses are short; those that still clash get all groups.
+        return ":".join(g if g == "0000" and attempt < 8 else f"{4096 + (next(numbers) * 256 + next(numbers)) % 61440:x}" for g in value.split(":"))
     if kind.startswith("given"):
         names = _GIVEN[f"{'latin' if value.isascii() or value < 'Ͱ' else 'cyrillic'}-{kind[6:]}"]
         # Values that still clash get double names, then longer ones, so few attempts do for any number of them.
@@ -106,6 +132,9 @@ def _written(original: str, kind: str, new: str) -> str:
     if kind in ("phone", "card", "ssn"):
         digits = iter(new)
         return "".join(next(digits) if c.isdecimal() else c for c in original)
+    if kind == "ip6":
+        address = IPv6Address(new).compressed if "::" in original else new
+        return address.upper() if original.isupper() else address
     if kind == "email":
         more = max(0, len(new) - len(original))
         return (new[:more].upper() if original.isupper() else new[:more]) + "".join(n.upper() if c.isupper() else n for c, n in zip(original, new[more:]))
@@ -114,13 +143,23 @@ def _written(original: str, kind: str, new: str) -> str:
     return new
 
 
+def _is_value(kind: str, text: str) -> bool:
+    """Times of day and the like are written as IPv6 addresses are, but aren't valid ones."""
+    if kind != "ip6":
+        return True
+    try:
+        return bool(IPv6Address(text))
+    except ValueError:
+        return False
+
+
 def found(text: str | None) -> list[tuple[int, int, str]]:
     """Start, end and kind of every value in a text."""
     if not text:
         return []
     spans = []
     if _HAS_VALUES.search(text):
-        spans = [(*m.span(), m.lastgroup) for m in _KINDS.finditer(text)]
+        spans = [(*m.span(), m.lastgroup.rstrip("_")) for m in _KINDS.finditer(text) if _is_value(m.lastgroup, m[0])]
     names: dict[str, str] = {}
     for m in _ADDRESS.finditer(text):
         *given, surname = m["names"].split(" ")
