@@ -76,3 +76,12 @@ def test_shared_documents(spark, data_root, folder):
     read = lambda t: [tuple(r)[:2] for r in spark.read.parquet(f"{data_root}/{folder}/{t}.parquet").collect()]
     got = sorted((tuple(r) for r in benchmark_overlap(spark, f"{data_root}/{folder}").collect()), key=str)
     assert got == expected(read("documents"), read("benchmark"))
+
+
+def test_large_benchmarks_are_read_group_by_group(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "AUTOMATON_CHARS", 1000)
+    items = [(i, f"item {i:03} " * 3) for i in range(200)]
+    passes = decontamination._passes(spark.createDataFrame(items, "item_id long, text string"))
+    groups = [next(passes), *passes]
+    assert sorted(item for group in groups for item in group) == items
+    assert all(sum(len(text) for _, text in group) <= 1000 for group in groups) and len(groups) < 12

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 from itertools import repeat
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm.tables import read_table, stored, unused_name
@@ -107,19 +107,30 @@ def _finder(spark: SparkSession, items: list[tuple[int | None, str | None]], win
     return find
 
 
-def _passes(benchmark: DataFrame) -> list[list[tuple[int | None, str | None]]]:
+def _passes(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str | None]]]:
     """The benchmark's items in groups, each within the size of one automaton.
 
-    A group is read on its own; an item longer than the limit is a group by itself.
+    A group is read when its turn comes. It joins parts that items are dealt to by
+    hash, so only a part that is too large by itself makes a larger group.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
     size = F.length(F.coalesce("text", F.lit("")))
-    if items.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0] <= AUTOMATON_CHARS:
-        return [[tuple(r) for r in items.collect()]]
-    before = F.sum(size).over(Window.orderBy("item_id", "text"))
-    grouped = stored(items.withColumn("group", F.floor(before / AUTOMATON_CHARS)), "benchmark-groups")
-    groups = [r[0] for r in grouped.select("group").distinct().orderBy("group").collect()]
-    return [[tuple(r) for r in grouped.where(F.col("group") == g).drop("group").collect()] for g in groups]
+    total = items.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
+    if total <= AUTOMATON_CHARS:
+        yield [tuple(r) for r in items.collect()]
+        return
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(16 * (total // AUTOMATON_CHARS + 1)))
+    dealt = stored(items.withColumn("part", part), "benchmark-parts")
+    groups: list[list[int]] = [[]]
+    room = AUTOMATON_CHARS
+    for number, chars in dealt.groupBy("part").agg(F.sum(size)).orderBy("part").collect():
+        if chars > room and groups[-1]:
+            groups.append([])
+            room = AUTOMATON_CHARS
+        groups[-1].append(number)
+        room -= chars
+    for numbers in groups:
+        yield [tuple(r) for r in dealt.where(F.col("part").isin(numbers)).drop("part").collect()]
 
 
 def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, column: str = "benchmark_hits",
