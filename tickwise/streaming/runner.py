@@ -44,8 +44,9 @@ def replay_partitions(spark: SparkSession) -> int:
 
 
 def start(writer, trigger: dict | None = None, spark: SparkSession | None = None,
-          state_partitions: int | None = None, emits_closed: bool = False) -> StreamingQuery:
-    """Start a DataStreamWriter with a trigger (``{"availableNow": True}`` by default).
+          state_partitions: int | None = None, emits_closed: bool = False,
+          settings: dict[str, str] | None = None) -> StreamingQuery:
+    """Start a DataStreamWriter with a trigger (``{"availableNow": True}`` by default) and session ``settings``.
 
     A run that drains what has landed and stops (``availableNow``) skips the
     extra batches that only move the watermark: update-mode outputs do not
@@ -53,7 +54,9 @@ def start(writer, trigger: dict | None = None, spark: SparkSession | None = None
     that ``emits_closed`` windows needs those batches.
     """
     trigger = trigger or {"availableNow": True}
-    settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    settings = dict(settings or {})
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     if trigger.get("availableNow") and not emits_closed:
         settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
     with stream_conf(spark, settings) if spark is not None else contextlib.nullcontext():
