@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickwise.session import literal_path
 
 END_OF_TIME = dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc)
-_VALUES = {T.StringType: "", T.TimestampType: END_OF_TIME, T.DoubleType: 0.0, T.DecimalType: Decimal(0), T.LongType: 0}
+_VALUES = {T.StringType: "", T.TimestampType: END_OF_TIME, T.IntegerType: 0, T.DoubleType: 0.0, T.DecimalType: Decimal(0), T.LongType: 0}
 
 
 def closable(rows: DataFrame, folder: str) -> DataFrame:
