@@ -61,11 +61,11 @@ def average_correction_job(spark: SparkSession, bars: DataFrame, folder: str, le
     ``close_windows(spark, folder + "/end")`` closes the last windows when the input has ended.
     """
     closing = closable(bars.select("symbol", "ts", "close").where("close is not null"), f"{folder}/end").withWatermark("ts", delay)
-    # Without the watermarked column, Spark keeps late rows. Windows of a symbol are spread by the hour.
+    # Without the watermarked column, Spark keeps late rows. Windows of a symbol are spread by the day.
     rows = (closing.select("symbol", "close", sliding_window("ts", length, slide).alias("window"))
             .select("symbol", "close", F.unix_seconds("window.start").alias("start"))
-            .withColumn("hour", F.floor(F.col("start") / 3600)))
-    found = follow(rows, ["symbol", "hour"], average_rule(length), STATE, RESULT)
+            .withColumn("day", F.floor(F.col("start") / 86_400)))
+    found = follow(rows, ["symbol", "day"], average_rule(length), STATE, RESULT)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)

@@ -26,6 +26,7 @@ class Step(NamedTuple):
     state: tuple | None
     emitted: Iterable[Row] = ()
     #: Milliseconds since the epoch; the rule is called again, without rows, once the watermark has passed them.
+    #: Only a key with a state can be woken.
     wake: int | None = None
 
 
@@ -34,30 +35,34 @@ Rule = Callable[[tuple, tuple | None, Iterator[Row], int], Step]
 
 
 class _Follower(StatefulProcessor):
+    """Keeps a key's state together with the time of its timer, if it has one."""
+
     def __init__(self, rule: Rule, state: T.StructType):
-        self.rule, self.schema = rule, state
+        self.rule, self.schema = rule, T.StructType([*state.fields, T.StructField("_wake", T.LongType())])
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle, self.state = handle, handle.getValueState("state", self.schema)
 
-    def _step(self, key: tuple, rows: Iterator[Row], watermark: int) -> Iterator[Row]:
-        known = self.state.get() if self.state.exists() else None
-        step = self.rule(key, known, rows, watermark)
+    def _step(self, key: tuple, rows: Iterator[Row], watermark: int, expired: int | None = None) -> Iterator[Row]:
+        known = self.state.get()
+        step = self.rule(key, known and known[:-1], rows, watermark)
+        timer = known[-1] if known and known[-1] != expired else None
+        if timer != step.wake:
+            if timer is not None:
+                self.handle.deleteTimer(timer)
+            if step.wake is not None:
+                self.handle.registerTimer(step.wake)
         if step.state is not None:
-            self.state.update(step.state)
-        elif known is not None:
+            self.state.update((*step.state, step.wake))
+        elif known:
             self.state.clear()
-        for timer in list(self.handle.listTimers()) if known is not None else []:
-            self.handle.deleteTimer(timer)
-        if step.wake is not None:
-            self.handle.registerTimer(step.wake)
         return iter(step.emitted)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         return self._step(key, rows, timerValues.getCurrentWatermarkInMs())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        return self._step(key, iter(()), timerValues.getCurrentWatermarkInMs())
+        return self._step(key, iter(()), timerValues.getCurrentWatermarkInMs(), expiredTimerInfo.getExpiryTimeInMs())
 
     def close(self) -> None:
         pass
