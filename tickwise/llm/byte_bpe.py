@@ -37,11 +37,13 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Pieces look at most so many characters past their end.
 LOOKAHEAD = 2
 #: Words, pieces and token pairs that a Python worker remembers; beyond it, it starts afresh.
-WORDS_KEPT, PIECES_KEPT, PAIRS_KEPT = 200_000, 400_000, 400_000
+WORDS_KEPT, PIECES_KEPT, PAIRS_KEPT = 600_000, 50_000, 600_000
 
 #: Before a space between two white-space characters, or at the end after one, a text can't be cut.
 _LONG_GAP = regex.compile(r"\s (?:\s|\Z)")
 START = -1
+#: From here on, what counts as a letter depends on the version of Unicode.
+NEW_LETTERS = "\u0530"
 
 
 def parsed_ranks(text: str) -> dict[bytes, int]:
@@ -50,18 +52,16 @@ def parsed_ranks(text: str) -> dict[bytes, int]:
 
 
 class Remembered(dict):
-    """Results of ``find`` by key, up to ``most`` of them. Long keys aren't kept: they rarely recur."""
+    """Results of ``find`` by key, up to ``most`` of them."""
 
     def __init__(self, find: Callable, most: int):
         super().__init__()
         self.find, self.most = find, most
 
     def __missing__(self, key: Hashable) -> object:
-        found = self.find(key)
-        if len(key) < 50:
-            if len(self) >= self.most:
-                self.clear()
-            self[key] = found
+        if len(self) >= self.most:
+            self.clear()
+        found = self[key] = self.find(key)
         return found
 
 
@@ -73,19 +73,21 @@ class ByteBpe:
             raise ValueError("every single byte must be a token")
         self.ranks, self.pattern = ranks, regex.compile(pattern)
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.lengths = {rank: len(token) for token, rank in ranks.items()}
-        self.longest, self.no_rank = max(self.lengths.values()), max(self.tokens) + 1
+        self.longest, self.no_rank = max(map(len, ranks)), max(self.tokens) + 1
         self.ending = ahocorasick.Automaton()
         for token, rank in ranks.items():
-            self.ending.add_word(token.decode("latin-1"), rank)
+            self.ending.add_word(token.decode("latin-1"), (len(token), rank))
         self.ending.make_automaton()
         self.pairs = Remembered(self._stands, PAIRS_KEPT)
         self.pieces = Remembered(self._piece, PIECES_KEPT)
-        self.words = Remembered(lambda word: self._pieces(" " + word), WORDS_KEPT)
+        self.words = Remembered(self._word, WORDS_KEPT)
 
-    def _stands(self, pair: tuple[int, int]) -> bool:
-        """Whether the second token can follow the first, or come first if that is ``START``."""
-        parts = [self.tokens[t] for t in pair if t != START]
+    def _stands(self, pair: int) -> bool:
+        """Whether a token can follow another, or come first if that is ``START``.
+
+        A pair is one number, the first token times ``no_rank`` plus the second.
+        """
+        parts = [self.tokens[t] for t in divmod(pair, self.no_rank) if t != START]
         return self._merged(b"".join(parts)) == parts
 
     def _merged(self, some: bytes) -> list[bytes]:
@@ -102,28 +104,29 @@ class ByteBpe:
                 ranks[i - 1] = self.ranks.get(parts[i - 1] + parts[i], self.no_rank)
         return parts
 
-    def last_tokens(self, piece: bytes) -> array:
+    def last_tokens(self, piece: bytes) -> list[int]:
         """The last token of every prefix of ``piece``, from the empty one (``START``)."""
-        return self._filled(piece, array("i", [START]))
+        return self._filled(piece, [START])
 
-    def _filled(self, piece: bytes, last: array, done: Callable[[array], bool] = lambda last: False) -> array:
+    def _filled(self, piece: bytes, last: list[int], done: Callable[[list[int]], bool] | None = None) -> list[int]:
         """``last`` with the entries that ``piece`` has beyond it, or until ``done``."""
-        pairs, lengths, filled = self.pairs, self.lengths, len(last)
-        for at, token in self.ending.iter(piece.decode("latin-1"), max(0, filled - self.longest)):
-            if at + 1 == filled and pairs[last[filled - lengths[token]], token]:
+        pairs, size, wanted = self.pairs, self.no_rank, len(last) - 1
+        # Tokens by where they end, the longest first.
+        for at, (length, token) in self.ending.iter(piece.decode("latin-1"), max(0, len(last) - self.longest)):
+            if at == wanted and pairs[last[at + 1 - length] * size + token]:
                 last.append(token)
-                filled += 1
-                if done(last):
+                wanted += 1
+                if done and done(last):
                     break
         return last
 
-    def edited(self, piece: bytes, former: bytes, known: array) -> array:
+    def edited(self, piece: bytes, former: bytes, known: list[int]) -> list[int]:
         """The table of ``piece`` from that of a ``former`` piece, found anew only near where they differ."""
         same = len(os.path.commonprefix([piece, former]))
         tail = len(os.path.commonprefix([piece[same:][::-1], former[same:][::-1]]))
         shift, agreed = len(former) - len(piece), 0
 
-        def settled(last: array) -> bool:
+        def settled(last: list[int]) -> bool:
             # An entry depends on as many bytes and entries before it as the longest token has.
             nonlocal agreed
             end = len(last) - 1
@@ -133,19 +136,26 @@ class ByteBpe:
         last = self._filled(piece, known[:same + 1], settled)
         return last + known[len(last) + shift:]
 
-    def read_back(self, piece: bytes, last: array) -> list[int]:
+    def read_back(self, piece: bytes, last: list[int]) -> list[int]:
         """A piece's tokens from its table. A piece that is a token itself is never split."""
         if piece in self.ranks:
             return [self.ranks[piece]]
         found, end = [], len(piece)
         while end:
             found.append(last[end])
-            end -= self.lengths[last[end]]
+            end -= len(self.tokens[last[end]])
         return found[::-1]
 
     def _piece(self, piece: str) -> bytes:
         some = piece.encode("utf-8", "replace")
-        return _packed([self.ranks[some]] if some in self.ranks else self.read_back(some, self.last_tokens(some)))
+        return array("i", [self.ranks[some]] if some in self.ranks else self.read_back(some, self.last_tokens(some))).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        """The tokens of a word after a space, which belongs to its first piece."""
+        if word.isalpha() and max(word) < NEW_LETTERS:  # a single piece
+            return self._piece(" " + word)
+        first, *rest = self.pattern.findall(" " + word)
+        return self.words[first[1:]] + b"".join(map(self.pieces.__getitem__, rest)) if rest else self._piece(first)
 
     def _pieces(self, text: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, self.pattern.findall(text)))
@@ -165,17 +175,13 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, np.int32).tobytes()
-
-
 class EditedText:
     """A text whose tokens are kept up to date while it changes."""
 
     def __init__(self, bpe: ByteBpe, text: str = ""):
         self.bpe, self.text = bpe, ""
         self.starts: list[int] = []
-        self.pieces: list[tuple[bytes, array]] = []
+        self.pieces: list[tuple[bytes, list[int]]] = []
         self.replace(0, 0, text)
 
     def append(self, text: str) -> None:
