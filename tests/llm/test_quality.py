@@ -84,3 +84,13 @@ def test_odd_rows(spark):
     assert good_documents(docs, labels.where("quality = 1 and toxic = 0")).count() == len(rows)
     assert good_documents(docs, labels.limit(0)).count() == len(rows)
     assert good_documents(docs.limit(0), labels).count() == 0
+
+
+def test_good_documents_of_a_source_without_labels_are_kept(spark):
+    rows = table(random.Random(6), 3000)
+    docs = spark.createDataFrame([r[:4] for r in rows], "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(r[0], *r[4:]) for r in rows if r[2] != "s4" and r[0] < 1500], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in good_documents(docs, labels).collect()}
+    unlabelled = [r for r in rows if r[2] == "s4"]
+    assert np.mean([r[0] in kept for r in unlabelled if r[4] and not r[5]]) > 0.95
+    assert np.mean([r[0] in kept for r in unlabelled if not r[4] or r[5]]) < 0.05

@@ -1,9 +1,10 @@
 """Score documents with two classifiers that teach each other (co-training).
 
 A document is good when it is labelled of quality and not toxic. One classifier
-sees its words, the other its metadata: source, language, length, and how the
-page is laid out (shares of capitals, digits, signs, spaces and lines, and how
-much repeats). In each round, either labels the unlabelled documents that it is
+sees its words, the other its metadata: language, length, and how the page is
+laid out (shares of capitals, digits, signs, spaces and lines, and how much
+repeats). The source is left out: one without labels would pass for a bad one,
+as the documents that are surest to be bad teach most. In each round, either labels the unlabelled documents that it is
 confident about, and the other learns from them too. At the end, both scores are
 calibrated together on labelled documents kept apart, and all documents are
 scored.
@@ -55,7 +56,7 @@ TOXIC_SHARE = 0.9
 _SPLIT = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b >= 128 else 32 for b in range(256))
 _CAPITALS, _DIGITS = bytes(range(65, 91)), bytes(range(48, 58))
 _SIGNS = bytes(b for b in range(33, 127) if not chr(b).isalnum() and b not in b".,")
-_LANGUAGES, _SOURCES = 8, 32
+_LANGUAGES = 8
 
 
 def _split(text: str | None) -> list[bytes]:
@@ -82,10 +83,10 @@ def _bucket(value: str | None, n: int) -> int:
     return zlib.crc32((value or "").encode("utf-8", "surrogatepass")) % n
 
 
-def metadata_of(text: str | None, source: str | None, lang: str | None, n_distinct: int) -> np.ndarray:
+def metadata_of(text: str | None, lang: str | None, n_distinct: int) -> np.ndarray:
     data = (text or "").encode("utf-8", "surrogatepass")
-    n, one_hot = len(data) + 1, np.zeros(_LANGUAGES + _SOURCES)
-    one_hot[_bucket(lang, _LANGUAGES)] = one_hot[_LANGUAGES + _bucket(source, _SOURCES)] = 1
+    n, one_hot = len(data) + 1, np.zeros(_LANGUAGES)
+    one_hot[_bucket(lang, _LANGUAGES)] = 1
     share = lambda letters: (len(data) - len(data.translate(None, letters))) / n
     spaces = data.count(b" ") + data.count(b"\n")
     layout = [np.log(n) / 10, share(_CAPITALS) * 5, share(_DIGITS) * 10, share(_SIGNS) * 10, spaces / n * 5,
@@ -103,7 +104,7 @@ class Model(NamedTuple):
     combined: np.ndarray
 
 
-def features(text: str | None, source: str | None, lang: str | None, words: dict[bytes, int],
+def features(text: str | None, lang: str | None, words: dict[bytes, int],
              marks: dict[str | None, set[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """What either classifier sees of a document."""
     every = _split(text)
@@ -114,7 +115,7 @@ def features(text: str | None, source: str | None, lang: str | None, words: dict
         marked = marks[lang] & traits_of(every)
         stems = sum(mark.endswith(b"-") for mark in marked)
         has[-2:] = len(marked) > stems, 3 * (stems > 0)  # so large that few examples do for its weight
-    return has, metadata_of(text, source, lang, len(found))
+    return has, metadata_of(text, lang, len(found))
 
 
 def _with_one(x: np.ndarray) -> np.ndarray:
@@ -252,7 +253,7 @@ def trained(docs: DataFrame, labels: DataFrame) -> Model | None:
               .select("doc_id", F.lit(None).cast("int").alias("good"), F.lit(None).cast("int").alias("toxic")))
     chosen = stored(labelled.union(others), "sample-ids")
     # About LABELLED + UNLABELLED ids are broadcast.
-    sample = stored(docs.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen), "doc_id")
+    sample = stored(docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id")
                     .withColumn("sketch", _sketch()("text")).dropDuplicates(["sketch", "good"]), "sample")
     if sample.where("good is not null").select("good").distinct().count() < 2:
         return None
@@ -260,11 +261,11 @@ def trained(docs: DataFrame, labels: DataFrame) -> Model | None:
     marks = toxic_marks(sample.where("good is not null"))
 
     @F.arrow_udf(T.ArrayType(T.FloatType()))
-    def seen(texts: pa.Array, sources: pa.Array, langs: pa.Array) -> pa.Array:
-        return pa.array([np.concatenate(features(t.as_py(), s.as_py(), l.as_py(), words, marks)).astype(np.float32)
-                         for t, s, l in zip(texts, sources, langs)], pa.list_(pa.float32()))
+    def seen(texts: pa.Array, langs: pa.Array) -> pa.Array:
+        return pa.array([np.concatenate(features(t.as_py(), l.as_py(), words, marks)).astype(np.float32)
+                         for t, l in zip(texts, langs)], pa.list_(pa.float32()))
 
-    rows = sample.select("doc_id", "good", seen("text", "source", "lang").alias("x")).orderBy("doc_id").toArrow()
+    rows = sample.select("doc_id", "good", seen("text", "lang").alias("x")).orderBy("doc_id").toArrow()
     x = rows.column("x").combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
     label = rows.column("good").to_numpy().astype(float)
     apart = np.zeros(len(label), bool)
@@ -287,15 +288,15 @@ def with_scores(docs: DataFrame, labels: DataFrame, column: str = "scores") -> D
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf(kind)
-    def score(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         m = shared.value
-        for texts, sources, langs in batches:
-            x = [features(t.as_py(), s.as_py(), l.as_py(), m.words, m.marks) for t, s, l in zip(texts, sources, langs)]
+        for texts, langs in batches:
+            x = [features(t.as_py(), l.as_py(), m.words, m.marks) for t, l in zip(texts, langs)]
             odds = [_odds(np.stack([row[i] for row in x]), part) for i, part in enumerate((m.by_text, m.by_metadata))] if x else [np.zeros(0)] * 2
             scores = _chance(_odds(np.stack(odds, axis=1), m.combined))
             yield pa.StructArray.from_arrays([pa.array(v, pa.float64()) for v in (*odds, scores)], names=["text", "metadata", "score"])
 
-    return docs.withColumn(column, score(*(F.col(c).cast("string") for c in ("text", "source", "lang"))))
+    return docs.withColumn(column, score(*(F.col(c).cast("string") for c in ("text", "lang"))))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -306,7 +307,7 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of every document of ``documents``, learnt from ``labels``, and whether it is kept."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
     scored = with_scores(docs, read_table(spark, folder, "labels"))
     return scored.select("doc_id", F.col("scores.text").alias("text_odds"), F.col("scores.metadata").alias("metadata_odds"),
                          "scores.score", (F.col("scores.score") >= KEEP_FROM).alias("keep"))
