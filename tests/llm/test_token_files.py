@@ -63,3 +63,17 @@ def test_shared_documents(spark, data_root, folder):
     got = document_tokens(spark, f"{data_root}/{folder}").orderBy("start").collect()
     key = lambda r: (r[0] is not None, r[0] or 0, r[1] is not None, (r[1] or "").encode())
     assert [tuple(r) for r in got] == expected(sorted(rows, key=key))
+
+
+def test_tokenizers_that_keep_white_space_get_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    other, text = WordEncoder(open(path, encoding="utf-8").read()), "The cat's  naïve\n\n (ÉTÉ) 12ab"
+    assert not other.by_word and ENCODER.by_word
+    assert np.frombuffer(other.encode(text), "<u4").tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
+def test_the_order_of_a_mixture_is_kept(spark, scratch):
+    order = [(i * 7919) % 1000 for i in range(1000)] + [5, 5]
+    docs = spark.createDataFrame([(i, f"word {i}") for i in order], "doc_id long, text string").coalesce(1)
+    write_token_files(docs, f"{scratch}/orc", PATH, by_id=False)
+    assert [r.doc_id for r in read_token_files(spark, f"{scratch}/orc").orderBy("start").collect()] == order

@@ -1,4 +1,4 @@
-"""Token ids of a corpus in ORC files, in ascending document order.
+"""Token ids of a corpus in ORC files, in ascending document order or in that of a mixture.
 
 Each document is encoded whole and closed with an end id. Documents are range
 partitioned by id, so every file holds one contiguous id range, sorted. ORC
@@ -31,8 +31,10 @@ from tickwise.session import new_run_dir
 
 END_ID = 1
 WORD_TOKENIZER = "word_bpe_49k.json"
-#: Words, and runs of letters or signs, whose ids a Python worker remembers; beyond it, it starts afresh.
-WORDS_KEPT, RUNS_KEPT = 250_000, 600_000
+#: Words, runs of letters and runs of signs whose ids a Python worker remembers; beyond it, it starts afresh.
+WORDS_KEPT = 600_000
+#: Tells tokenizers that encode word by word from others: cases, accents, signs, digits and gaps.
+_PROBE = "The Cat's  naïve,(ÉTÉ) -- 12ab.\nof ofof theThe  "
 
 TOKEN_SCHEMA = T.StructType([
     T.StructField("doc_id", T.LongType()),
@@ -55,7 +57,8 @@ class WordEncoder(dict):
 
     The tokenizer drops white space and never joins text across it, so a
     document's ids are those of its space-separated words in order. Words recur,
-    and looking one up is far cheaper than encoding it again.
+    and looking one up is far cheaper than encoding it again. With a tokenizer
+    that isn't like that, whole texts are encoded instead.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -63,26 +66,25 @@ class WordEncoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.runs: dict[str, bytes] = {}
         self.byte_letters: dict[str, str] = {}
+        self.by_word = True
+        self.by_word = self.encode(_PROBE) == self._whole(_PROBE)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= WORDS_KEPT:
             self.clear()
         if _PLAIN.fullmatch(word):
-            ids = b"".join([self.runs.get(run) or self._run(run) for run in _RUNS.findall(word.lower())])
+            ids = b"".join([self.get(run) or self._run(run) for run in _RUNS.findall(word.lower())])
         else:
-            ids = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+            ids = self._whole(word)
         if len(word) < 100:
             self[word] = ids
         return ids
 
     def _run(self, run: str) -> bytes:
         """Ids of one run of lower-case letters or of signs: only the merges are left to do."""
-        if len(self.runs) >= RUNS_KEPT:
-            self.runs.clear()
         text = run if run.isascii() else "".join([self.byte_letters.get(c) or self._letter(c) for c in run])
-        ids = self.runs[run] = _packed([token.id for token in self.tokenizer.model.tokenize(text)])
+        ids = self[run] = _packed([token.id for token in self.tokenizer.model.tokenize(text)])
         return ids
 
     def _letter(self, letter: str) -> str:
@@ -92,9 +94,14 @@ class WordEncoder(dict):
         self.byte_letters[letter] = "".join(part for part, _ in found)
         return self.byte_letters[letter]
 
+    def _whole(self, text: str) -> bytes:
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
+        if not self.by_word:
+            return self._whole(text)
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
@@ -115,9 +122,12 @@ def _encoder(tokenizer_json: str) -> WordEncoder:
     return _encoders[key]
 
 
-def encoded(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
+def encoded(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID, by_id: bool = True) -> DataFrame:
     """Rows of ``TOKEN_SCHEMA`` in ascending ``doc_id`` order, one range of ids per partition.
 
+    Without ``by_id``, documents stay in the order and partitions that they come in, such as
+    the shuffled shards of a mixture.
+
     ``start_in_part`` counts the ids of all documents before this one in its
     partition. The tokenizer file is read here and its text sent to the tasks;
     a tokenizer's size doesn't depend on the corpus.
@@ -139,14 +149,15 @@ def encoded(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataF
                 ], names=TOKEN_SCHEMA.names)
                 before += int(ends[-1])
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-            .mapInArrow(encode, TOKEN_SCHEMA))
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    if by_id:
+        rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    return rows.mapInArrow(encode, TOKEN_SCHEMA)
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = END_ID) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = END_ID, by_id: bool = True) -> None:
     """Encode ``docs`` and write the ids as ORC files under ``path``, which must not exist."""
-    (encoded(docs, tokenizer_path, end_id).write
+    (encoded(docs, tokenizer_path, end_id, by_id).write
      .option("orc.create.index", "true").option("orc.bloom.filter.columns", "doc_id")
      .option("orc.bloom.filter.fpp", "0.01").orc(path))
 
@@ -174,11 +185,14 @@ def ids_crc32(token_ids: pa.Array) -> pa.Array:
     return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
 
 
-def token_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Write ``docs`` as token files, read them back and digest each document's ids."""
+def token_digests(docs: DataFrame, tokenizer_path: str, by_id: bool = True) -> DataFrame:
+    """Write ``docs`` as token files, read them back and digest each document's ids.
+
+    The files are in the folder token-files-.../orc under ``spark.checkpoint.dir``.
+    """
     spark = docs.sparkSession
     path = f"{new_run_dir(spark, 'token-files')}/orc"
-    write_token_files(docs, path, tokenizer_path)
+    write_token_files(docs, path, tokenizer_path, by_id=by_id)
     return (read_token_files(spark, path)
             .select("doc_id", "start", "n_tokens", ids_crc32("token_ids").alias("ids_crc32")))
 
