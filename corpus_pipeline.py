@@ -1,6 +1,7 @@
 """From raw documents to token files: the stages of a training corpus.
 
-Each stage takes the documents that the one before kept. ``run`` stores every
+Each stage takes the documents that the one before kept, odd rows included: each
+operator's module states what happens to missing texts, repeated rows and empty tables. ``run`` stores every
 stage's result in shared files, so the next one starts from those.
 """
 
@@ -39,8 +40,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files and describe each document's ids."""
-    return token_digests(docs, os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER))
+    """Write the token files in the mixture's order and describe each document's ids.
+
+    The files are in the folder token-files-.../orc under ``spark.checkpoint.dir``.
+    """
+    return token_digests(docs, os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER), by_id=False)
 
 
 STAGES = [
