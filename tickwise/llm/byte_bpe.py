@@ -235,7 +235,7 @@ def encoded(docs: DataFrame, ranks_path: str, pattern: str = PATTERN, into: str
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         encoder = _encoder(ranks.value, pattern)
-        found = [encoder.encode(text) for text in texts.to_pylist()]
+        found = [encoder.encode(text.as_py()) for text in texts]
         ends = np.cumsum([0, *(len(x) // 4 for x in found)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(found))]))
 
@@ -249,8 +249,8 @@ def decoded(rows: DataFrame, ranks_path: str, ids: str = "token_ids", into: str
     @F.arrow_udf("binary")
     def bytes_of(tokens: pa.Array) -> pa.Array:
         encoder = _encoder(ranks.value, PATTERN)
-        ends, values = tokens.offsets.to_pylist(), tokens.values.to_numpy(zero_copy_only=False).tolist()
-        return pa.array([encoder.decode(values[start:end]) if there else None
+        ends, values = tokens.offsets.to_pylist(), tokens.values.to_numpy(zero_copy_only=False)
+        return pa.array([encoder.decode(values[start:end].tolist()) if there else None
                          for start, end, there in zip(ends, ends[1:], tokens.is_valid().to_pylist())], pa.binary())
 
     return rows.withColumn(into, bytes_of(ids))
