@@ -9,11 +9,13 @@ confident about, and the other learns from them too. At the end, both scores are
 calibrated together on labelled documents kept apart, and all documents are
 scored.
 
-Models are fitted on bounded samples: about ``LABELLED`` labelled documents, of
-which each language gets an equal share as far as it has them, and ``UNLABELLED``
-others. The words are the ``WORDS`` that tell good from bad documents best in the
-sample, where near copies count once, lest the words of a text copied often pass
-for telling ones. Everything else covers all documents.
+About ``LABELLED`` labelled documents are learnt from, of which each language gets
+an equal share as far as it has them. The words are the ``WORDS`` that tell good from
+bad documents best in that sample, where near copies count once, lest the words of a
+text copied often pass for telling ones. Everything else covers all documents: each
+round is one pass over all unlabelled ones, whose tasks add up what a fit needs of
+them. However many they are, together they weigh no more than the labelled ones, so
+that what one view cannot see (metadata show no insults) isn't unlearnt by the other.
 
 Insults of a language with few labels, or in many inflected forms, are too rare
 for that one by one. So each language also has marks of toxic documents: words,
@@ -29,7 +31,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -41,10 +43,11 @@ from pyspark.sql import types as T
 from tickwise.llm.tables import read_table, stored, unused_name
 
 LABELLED = 20_000
-UNLABELLED = 6_000
 WORDS = 384
 ROUNDS = 3
 CONFIDENT = 0.95
+#: A document labelled by the other view weighs this much at most.
+TAUGHT_WEIGHT = 0.3
 KEEP_FROM = 0.5
 #: A telling word changes the log odds by this much at least, and by so many standard errors.
 LEAST_ODDS, LEAST_Z = 2.0, 3.0
@@ -122,19 +125,28 @@ def _with_one(x: np.ndarray) -> np.ndarray:
     return np.concatenate([x, np.ones((*x.shape[:-1], 1), x.dtype)], axis=-1)
 
 
-def fitted(x: np.ndarray, good: np.ndarray, weight: np.ndarray | None = None, penalty: float = 1.0) -> np.ndarray:
-    """Logistic regression with a ridge penalty, by Newton's method; the last coefficient is constant."""
-    x, weight = _with_one(x), np.ones(len(x)) if weight is None else weight
-    ridge = np.diag(np.r_[np.full(x.shape[1] - 1, penalty), 1e-3])
-    found = np.zeros(x.shape[1])
+def fitted(x: np.ndarray, good: np.ndarray, lesson: np.ndarray | None = None, start: np.ndarray | None = None) -> np.ndarray:
+    """Logistic regression with a ridge penalty, by Newton's method; the last coefficient is constant.
+
+    ``lesson`` adds documents labelled by the other view, as summed up by ``lessons`` at the model ``start``.
+    """
+    x = _with_one(x)
+    ridge = np.diag(np.r_[np.ones(x.shape[1] - 1), 1e-3])
+    found = np.zeros(x.shape[1]) if start is None else start
+    curve, slope, weight = np.zeros_like(ridge), np.zeros(x.shape[1]), 0.0
+    if lesson is not None:
+        curve, slope = lesson[:-2], lesson[-2]
+        weight = min(TAUGHT_WEIGHT, len(x) / max(lesson[-1, -1], 1))
     for _ in range(12):
-        p = 1 / (1 + np.exp(-np.clip(x @ found, -30, 30)))
-        step = np.linalg.solve((x * (weight * np.maximum(p * (1 - p), 1e-4))[:, None]).T @ x + ridge,
-                               x.T @ (weight * (good - p)) - ridge @ found)
+        p = _chance(np.clip(x @ found, -30, 30))
+        taught = slope - curve @ (found - start) if lesson is not None else slope
+        step = np.linalg.solve((x * np.maximum(p * (1 - p), 1e-4)[:, None]).T @ x + ridge + weight * curve,
+                               x.T @ (good - p) - ridge @ found + weight * taught)
         found = found + step
         if np.abs(step).max() < 1e-3:
             break
-    return found
+    # Sums over tasks differ in their last bits from run to run; rounded models don't.
+    return np.round(found, 4)
 
 
 def _odds(x: np.ndarray, model: np.ndarray) -> np.ndarray:
@@ -145,29 +157,74 @@ def _chance(odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-odds))
 
 
-def co_trained(views: list[np.ndarray], good: np.ndarray, apart: np.ndarray, rounds: int = ROUNDS) -> list[np.ndarray]:
+def lessons(views: list[np.ndarray], models: list[np.ndarray], scales: list[np.ndarray]) -> list[np.ndarray]:
+    """What each view learns from the documents that the other is confident about, as sums over documents.
+
+    Rows of a sum: the curvature of a parabola that bounds the loss around the view's model, its slope there,
+    and the features, of which the constant one counts documents. ``scales`` turn a view's odds into chances.
+    """
+    out = []
+    for i, view in enumerate(views):
+        chance = _chance(_odds(_odds(views[1 - i], models[1 - i])[:, None], scales[1 - i]))
+        sure = np.abs(chance - 0.5) >= CONFIDENT - 0.5
+        x = _with_one(view[sure]).astype(float)
+        odds = np.clip(x @ models[i], -30, 30)
+        far = np.maximum(np.abs(odds), 1e-6)
+        curve = (x * (np.tanh(far / 2) / (2 * far))[:, None]).T @ x
+        out.append(np.vstack([curve, x.T @ (np.round(chance[sure]) - _chance(odds)), x.sum(axis=0)]))
+    return out
+
+
+def co_trained(views: list[np.ndarray], good: np.ndarray, apart: np.ndarray, rounds: int = ROUNDS,
+               pool: Callable[[list[np.ndarray], list[np.ndarray]], list[np.ndarray]] | None = None) -> list[np.ndarray]:
     """Models of both views and of their combination.
 
     ``good`` is 1, 0 or NaN where unlabelled; labelled rows marked in ``apart`` only calibrate.
+    ``pool`` gives the ``lessons`` of unlabelled documents that are stored elsewhere, instead of those in ``views``.
     """
     learn, check, open_ = ~np.isnan(good) & ~apart, ~np.isnan(good) & apart, np.isnan(good)
-    taught = [np.full(len(good), np.nan) for _ in views]  # labels that a view gets from the other
-    for turn in range(rounds + 1):
-        models = []
-        for view, labels in zip(views, taught):
-            label = np.where(learn, good, labels)
-            use = ~np.isnan(label) & ~check
-            models.append(fitted(view[use], label[use], np.where(learn, 1.0, 0.3)[use]))
-        if turn == rounds or not open_.any():
-            break
-        for i, view in enumerate(views):
-            odds = _odds(view, models[i])
-            chance = _chance(_odds(odds[:, None], fitted(odds[check][:, None], good[check])))
-            taught[1 - i] = np.where(open_ & (np.abs(chance - 0.5) >= CONFIDENT - 0.5), np.round(chance), np.nan)
+    pool = pool or (lambda *now: lessons([view[open_] for view in views], *now))
+    models = [fitted(view[learn], good[learn]) for view in views]
+    for _ in range(rounds):
+        scales = [fitted(_odds(view[check], model)[:, None], good[check]) for view, model in zip(views, models)]
+        models = [fitted(view[learn], good[learn], lesson, model) for view, model, lesson in zip(views, models, pool(models, scales))]
     scores = np.stack([_odds(view, model) for view, model in zip(views, models)], axis=1)
     return [*models, fitted(scores[check], good[check])]
 
 
+def stored_lessons(pool: DataFrame, split: int, width: int) -> Callable[[list[np.ndarray], list[np.ndarray]], list[np.ndarray]]:
+    """``lessons`` over all rows of ``pool``: features ``x``, of which the first ``split`` of ``width`` are of the first view.
+
+    Tasks emit their sums by line, and lines are added up apart, so the driver gets one sum however many tasks there are.
+    """
+    schema = "line int, sums array<double>"
+    lines = lambda numbers, sums: pa.RecordBatch.from_arrays(
+        [pa.array(numbers, pa.int32()), pa.array(list(sums), pa.list_(pa.float64()))], names=["line", "sums"])
+
+    def over_all(models: list[np.ndarray], scales: list[np.ndarray]) -> list[np.ndarray]:
+        def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = None
+            for batch in batches:
+                if batch.num_rows:
+                    x = batch.column(0).flatten().to_numpy().reshape(batch.num_rows, width)
+                    new = lessons([x[:, :split], x[:, split:]], models, scales)
+                    total = new if total is None else [a + b for a, b in zip(total, new)]
+            if total is not None:
+                rows = [row for part in total for row in part]
+                yield lines(range(len(rows)), rows)
+
+        def added(table: pa.Table) -> pa.Table:
+            sums = table.column("sums").combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+            return pa.Table.from_batches([lines([table.column("line")[0].as_py()], [sums.sum(axis=0)])])
+
+        found = {r.line: r.sums for r in pool.mapInArrow(of_task, schema).groupBy("line").applyInArrow(added, schema).collect()}
+        sizes = [split + 1, width - split + 1]
+        first = [0, sizes[0] + 2]
+        return [np.array([found.get(at + i, np.zeros(n)) for i in range(n + 2)]) for at, n in zip(first, sizes)]
+
+    return over_all
+
+
 def _sketch():
     """A number that near copies of a text mostly share: the two lowest hashes of its word triples."""
     @F.arrow_udf(T.LongType())
@@ -241,24 +298,20 @@ def spread_over_languages(ids: DataFrame, most: int) -> DataFrame:
 
 
 def trained(docs: DataFrame, labels: DataFrame) -> Model | None:
-    """Fit both classifiers on samples; None when the labels are all of one kind."""
+    """Fit both classifiers; None when the labels are all of one kind."""
     good = F.when((F.col("quality") == 1) & (F.col("toxic") == 0), 1).otherwise(0)
     known = (labels.where("doc_id is not null and quality is not null and toxic is not null").select("doc_id", "toxic", good.alias("good"))
              .groupBy("doc_id").agg(F.min("good").alias("good"), F.max("good").alias("most"), F.max(F.when(F.col("toxic") == 0, 0).otherwise(1)).alias("toxic"))
              .where("good = most").drop("most"))
-    order = F.xxhash64("doc_id", F.lit("sample"))
     ids = docs.groupBy("doc_id").agg(F.min("lang").alias("lang"))
-    labelled = spread_over_languages(ids.join(known, "doc_id"), LABELLED).select("doc_id", "good", "toxic")
-    others = (ids.join(known, "doc_id", "left_anti").orderBy(order, "doc_id").limit(UNLABELLED)
-              .select("doc_id", F.lit(None).cast("int").alias("good"), F.lit(None).cast("int").alias("toxic")))
-    chosen = stored(labelled.union(others), "sample-ids")
-    # About LABELLED + UNLABELLED ids are broadcast.
+    chosen = stored(spread_over_languages(ids.join(known, "doc_id"), LABELLED).select("doc_id", "good", "toxic"), "sample-ids")
+    # About LABELLED ids are broadcast.
     sample = stored(docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id")
                     .withColumn("sketch", _sketch()("text")).dropDuplicates(["sketch", "good"]), "sample")
-    if sample.where("good is not null").select("good").distinct().count() < 2:
+    if sample.select("good").distinct().count() < 2:
         return None
-    words = {w.encode(): i for i, w in enumerate(_telling_words(sample.where("good is not null")))}
-    marks = toxic_marks(sample.where("good is not null"))
+    words = {w.encode(): i for i, w in enumerate(_telling_words(sample))}
+    marks = toxic_marks(sample)
 
     @F.arrow_udf(T.ArrayType(T.FloatType()))
     def seen(texts: pa.Array, langs: pa.Array) -> pa.Array:
@@ -273,7 +326,11 @@ def trained(docs: DataFrame, labels: DataFrame) -> Model | None:
         apart[np.flatnonzero(label == kind)[::4]] = True
     if any((label[~apart] == kind).sum() == 0 for kind in (0, 1)):
         return None
-    return Model(words, marks, *co_trained([x[:, :len(words) + 2], x[:, len(words) + 2:]], label, apart))
+    # Texts stay out of the shuffle, and documents that look the same to both views count once.
+    pool = stored(docs.select("doc_id", seen("text", "lang").alias("x")).join(known.select("doc_id"), "doc_id", "left_anti")
+                  .select("x").distinct(), "unlabelled")
+    split = len(words) + 2
+    return Model(words, marks, *co_trained([x[:, :split], x[:, split:]], label, apart, pool=stored_lessons(pool, split, x.shape[1])))
 
 
 def with_scores(docs: DataFrame, labels: DataFrame, column: str = "scores") -> DataFrame:
