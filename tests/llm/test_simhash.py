@@ -3,6 +3,7 @@ import pytest
 import xxhash
 
 from tickwise.llm import simhash
+from tickwise.llm.components import components
 from tickwise.llm.simhash import document_groups, fingerprint_links, first_of_each_group, near_duplicates
 
 
@@ -74,6 +75,25 @@ def test_links_connect_what_all_pairs_do(spark, monkeypatch, short_run):
     assert as_set(spark_links) >= as_set(found) if short_run == 32 else spark_links
 
 
+@pytest.mark.parametrize("long_run", [5, 300])
+def test_long_runs_are_split_without_losing_links(spark, monkeypatch, long_run):
+    """All share their upper half; many differ by a few bits of the lower one."""
+    monkeypatch.setattr(simhash, "LONG_RUN", long_run)
+    rng = np.random.default_rng(3)
+    prints = [int(x) for x in rng.integers(0, 1 << 31, 300)]
+    for _ in range(700):
+        x = prints[rng.integers(0, len(prints))]
+        for b in rng.integers(0, 31, rng.integers(1, 5)):
+            x ^= 1 << int(b)
+        prints.append(x)
+    prints = sorted({x | 0x5A5A5A5A << 32 for x in prints})
+    links = fingerprint_links(spark.createDataFrame([(x,) for x in prints], "fingerprint long"))
+    assert links.where("bit_count(a ^ b) > 3").count() == 0
+    found = {r.node: r.root for r in components(links).collect()}
+    want = plain_components(prints)
+    assert [found.get(x, x) for x in prints] == [prints[i] for i in want]
+
+
 def _run_links(prints, mask):
     order = np.argsort(prints & np.uint64(mask), kind="stable")
     return [(int(a), int(b)) for links in simhash._links((prints & np.uint64(mask))[order], prints[order], 3) for a, b in links.T]

@@ -10,7 +10,8 @@ between the two, so a pair whose largest difference is over the limit is
 discarded unseen; survivors are compared bit by bit. To keep that from running
 over all pairs, fingerprints meet only where they agree on three of six blocks
 of bits: 3 differing bits leave at least three blocks untouched, so no link is
-missed.
+missed. Where more than ``LONG_RUN`` fingerprints meet, the bits they may still
+differ in are cut into six blocks again, and they meet in smaller groups.
 
 Documents with equal fingerprints are one node. A text without words (null,
 empty or white space) has fingerprint zero and links like any other. A null
@@ -37,6 +38,8 @@ HASH_SEED = 42
 PIVOTS = 16
 #: Runs up to this many fingerprints are compared pair by pair, all runs at once.
 SHORT_RUN = 32
+#: Runs of more are split by further bits, so that no task holds or compares a long one.
+LONG_RUN = 4096
 
 _BLOCKS = [((1 << n) - 1) << at for n, at in ((11, 53), (11, 42), (11, 31), (11, 20), (10, 10), (10, 0))]
 
@@ -45,6 +48,12 @@ def _signed(x: int) -> int:
     return x - (1 << 64) if x >> 63 else x
 
 
+def _finer(mask: int) -> list[int]:
+    """``mask`` with each choice of three blocks out of six that the other bits are dealt to."""
+    others = [1 << b for b in range(64) if not mask >> b & 1]
+    return [mask | sum(sum(others[i::6]) for i in three) for three in combinations(range(6), 3)]
+
+
 def fingerprint_of(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     """The unsigned fingerprint of one text."""
     import xxhash
@@ -127,34 +136,71 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("max_bits must lie between 0 and 3")
-    masks = [_signed(a | b | c) for a, b, c in combinations(_BLOCKS, 3)]
-    met = prints.select("fingerprint").distinct().select("fingerprint", F.posexplode(
-        F.array(*(F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask in masks))).alias("blocks", "key"))
-
+    masks = [a | b | c for a, b, c in combinations(_BLOCKS, 3)]
+    keys = lambda of: F.array(*(F.col("fingerprint").bitwiseAND(F.lit(_signed(mask))) for mask in of))
+    met = prints.select("fingerprint").distinct().select("fingerprint", F.posexplode(keys(masks)).alias("blocks", "key"))
+    found = stored(_compared(met, max_bits, LONG_RUN), "links")
+    # Fingerprints of long runs come back without a partner. At most 18 bits tell those of a finer run apart.
+    long = found.where("b is null").select(F.col("a").alias("fingerprint"), "blocks")
+    finer = F.element_at(F.array(*(F.array(*(F.lit(_signed(m)) for m in _finer(mask))) for mask in masks)), F.col("blocks") + 1)
+    again = (long.select("fingerprint", "blocks", F.posexplode(finer).alias("part", "mask"))
+             .select("fingerprint", (F.col("blocks") * 20 + F.col("part")).alias("blocks"), F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key")))
+    return found.where("b is not null").select("a", "b").union(_compared(again, max_bits).select("a", "b"))
+
+
+def _compared(met: DataFrame, max_bits: int, longest: int | None = None) -> DataFrame:
+    """Links (a, b) among the fingerprints that share ``blocks`` and ``key``.
+
+    Those of runs over ``longest`` are returned as they are, in a, with their ``blocks``.
+    """
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []  # rows of the run that the last batch ended in
+        passed = None  # key of a long run that is being returned
         for batch in batches:
             rows = np.rec.fromarrays([c.to_numpy() for c in batch.columns], names="blocks,key,fingerprint")
-            key = rows[["blocks", "key"]]
-            if len(rows) and held and key[0] != held[-1][["blocks", "key"]][-1]:
+            if passed is not None:
+                more = int((rows[["blocks", "key"]] == passed).sum())
+                yield from postponed(rows[:more])
+                rows = rows[more:]
+            if not len(rows):
+                continue
+            passed, key = None, rows[["blocks", "key"]]
+            if held and key[0] != held[-1][["blocks", "key"]][-1]:
                 yield from emit(np.concatenate(held))
                 held = []
             changes = np.flatnonzero(key[1:] != key[:-1]) + 1
             if len(changes):
                 yield from emit(np.concatenate([*held, rows[:changes[-1]]]))
                 held = [rows[changes[-1]:]]
-            elif len(rows):
+            else:
                 held.append(rows)
+            if longest and sum(map(len, held)) > longest:
+                yield from postponed(np.concatenate(held))
+                held, passed = [], key[-1]
         if held:
             yield from emit(np.concatenate(held))
 
     def emit(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for links in _links(rows[["blocks", "key"]], rows["fingerprint"].astype(np.int64).view(np.uint64), max_bits):
-            if links.size:
-                yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in links], names=["a", "b"])
+        if longest:
+            key = rows[["blocks", "key"]]
+            starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+            sizes = np.diff(np.r_[starts, len(rows)])
+            long = np.repeat(sizes > longest, sizes)
+            yield from postponed(rows[long])
+            rows = rows[~long]
+        if len(rows):
+            for a, b in _links(rows[["blocks", "key"]], rows["fingerprint"].astype(np.int64).view(np.uint64), max_bits):
+                yield from batch_of(a.view(np.int64), pa.array(b.view(np.int64)), pa.nulls(len(a), pa.int32()))
+
+    def postponed(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+        return batch_of(rows["fingerprint"], pa.nulls(len(rows), pa.int64()), pa.array(rows["blocks"].astype(np.int32)))
+
+    def batch_of(a: np.ndarray, b: pa.Array, blocks: pa.Array) -> Iterator[pa.RecordBatch]:
+        if len(a):
+            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(a)), b, blocks], names=["a", "b", "blocks"])
 
     return (met.select("blocks", "key", "fingerprint").repartition("blocks", "key")
-            .sortWithinPartitions("blocks", "key", "fingerprint").mapInArrow(compare, "a bigint, b bigint"))
+            .sortWithinPartitions("blocks", "key", "fingerprint").mapInArrow(compare, "a bigint, b bigint, blocks int"))
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
