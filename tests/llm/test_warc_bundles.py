@@ -3,7 +3,7 @@ import hashlib
 
 import pytest
 import zstandard
-
+from pyspark.sql import functions as F
 
 from tickwise.llm.warc_bundles import archived_pages, read_records, write_bundles
 
@@ -45,6 +45,16 @@ def test_one_record_is_read_by_its_offset(spark, scratch, monkeypatch):
     assert text.count(b"WARC-Record-ID") == 500
 
 
+def test_frames_are_read_by_several_tasks(spark, scratch):
+    """No two of these pages fit into one frame."""
+    pages = spark.range(100).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.expr("repeat(concat('page ', id, ' '), 90000)").alias("html"))
+    index = write_bundles(pages.coalesce(1), scratch)
+    assert index.select("file", "frame").distinct().count() == 100
+    read = read_records(index).select("page_id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.page_id for r in read) == list(range(100))
+    assert len({r.task for r in read}) > 1
+
+
 def test_no_pages(spark, scratch):
     assert read_records(write_bundles(spark.createDataFrame([], COLUMNS), scratch)).count() == 0
 

@@ -37,6 +37,8 @@ from tickwise.session import new_run_dir
 LEAST_SHARED = 0
 FRAME_BYTES = 1 << 20
 FILE_BYTES = 256 << 20
+#: A task reads about this many frames, or fewer to keep all cores busy.
+TASK_FRAMES = 256
 CRAWLED = "1970-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -154,7 +156,10 @@ def read_records(index: DataFrame) -> DataFrame:
 
     Only their frames are read, and each frame once.
     """
-    frames = index.groupBy("file", "frame").agg(F.collect_list("offset").alias("offsets"))
+    # The shuffle carries offsets alone; by its size, Spark would have one task read all archives.
+    n_frames = index.select("file", "frame").distinct().count()
+    tasks = max(1, min(n_frames, max(2 * index.sparkSession.sparkContext.defaultParallelism, n_frames // TASK_FRAMES)))
+    frames = index.repartition(tasks, "file", "frame").groupBy("file", "frame").agg(F.collect_list("offset").alias("offsets"))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
@@ -173,7 +178,7 @@ def read_records(index: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
                                                  names=[part.split()[0] for part in RECORDS.split(", ")])
 
-    return frames.repartition("file", "frame").sortWithinPartitions("file", "frame").mapInArrow(read, RECORDS)
+    return frames.sortWithinPartitions("file", "frame").mapInArrow(read, RECORDS)
 
 
 def _frame_starts(source) -> list[int]:
