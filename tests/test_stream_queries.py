@@ -39,3 +39,12 @@ CASES = [
 def test_replayed_query_matches_reference_sql(spark, request, folder_name, query, sql, key):
     folder = request.getfixturevalue(folder_name)
     assert_same(query(spark, folder), duck(folder, sql), key)
+
+
+def test_windowed_lines_are_all_printed(spark, sf001, capsys):
+    rows = text_jobs.windowed_lines_job_query(spark, sf001).collect()
+    # Values may hold line breaks, so compare the whole printed text.
+    printed = capsys.readouterr().out
+    assert len(rows) > 20
+    lines = ["\t".join(map(str, row)) for row in rows]
+    assert all(line in printed for line in lines)

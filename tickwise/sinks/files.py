@@ -64,6 +64,13 @@ def show_batch(batch: DataFrame, title: str, rows: int = 10) -> None:
     batch.show(rows, truncate=False)
 
 
+def print_all(batch: DataFrame, title: str) -> None:
+    """Print every row under a title, tab-separated, fetching one partition at a time."""
+    print(f"-------- {title} --------")
+    for row in batch.toLocalIterator():
+        print(*row, sep="\t")
+
+
 def to_console(stream: DataFrame, title: str, num_rows: int = 10, checkpoint: str | None = None,
                output_mode: str = "append"):
     """A DataStreamWriter printing the first ``num_rows`` rows of every batch."""

@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.operators import text
-from tickwise.session import new_run_dir
-from tickwise.sinks.files import show_batch
+from tickwise.session import literal_path, new_run_dir
+from tickwise.sinks.files import print_all, show_batch
 from tickwise.sources.lines import socket_lines
 from tickwise.sources.tables import stream_table
 from tickwise.streaming.bar_streams import REPLAY_DELAY
@@ -84,8 +84,8 @@ def token_window_reduce_job(spark: SparkSession, lines: DataFrame, folder: str,
 
 def windowed_lines_job(spark: SparkSession, lines: DataFrame, folder: str, length: str = "20 seconds",
                        slide: str = "10 seconds", trigger: dict | None = None,
-                       print_rows: int = 20) -> StreamingQuery:
-    """Emit each line once per window holding it, printing each batch.
+                       printed: bool = True) -> StreamingQuery:
+    """Emit each line once per window holding it, printing every row of each batch.
 
     Stateless: each batch's rows are appended to ``folder``/rows under their
     batch id, replaced if the batch is retried.
@@ -96,9 +96,11 @@ def windowed_lines_job(spark: SparkSession, lines: DataFrame, folder: str, lengt
         (batch.withColumn("batch", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(f"{folder}/rows"))
-        if print_rows:
-            show_batch(batch, f"windowed lines, batch {batch_id}", print_rows)
+        stored = f"{folder}/rows/batch={batch_id}"
+        if printed and not batch.isEmpty():
+            print_all(spark.read.schema(batch.schema).parquet(literal_path(stored)), f"windowed lines, batch {batch_id}")
 
+    spark = lines.sparkSession
     writer = rows.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(emit)
     return start(writer, trigger or {"processingTime": "10 seconds"})
 
