@@ -49,3 +49,12 @@ def test_empty(spark):
 def test_shared_vectors(spark, odd):
     rows = [tuple(r) for r in spark.read.parquet(f"{odd}/embeddings.parquet").select("vec_id", "embedding").collect()]
     assert sorted(tuple(r) for r in nearest_vectors(spark, odd).collect()) == expected(rows)
+
+
+def test_queries_are_not_broadcast(spark):
+    rows = [(i, [i / 100, 1 - i / 100]) for i in range(100)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = search(build_index(df), df.where("vec_id % 50 = 0"))
+    assert len(found.collect()) == 10
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -113,10 +113,11 @@ def _met(rows: DataFrame, anchors: DataFrame, look: Callable[..., Iterator[tuple
     """What ``look`` finds in each block of ``rows`` for each block of ``anchors``.
 
     Rows are dealt over as many tasks as a shuffle has; anchors, of which there
-    are far fewer, go to all of them.
+    are far fewer, go to all of them. They are shuffled there, not broadcast: Spark's
+    estimate of their size leaves out the copies, which would all pass through the driver.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = (rows.withColumn("task", F.pmod(F.xxhash64("ids"), F.lit(tasks))).repartition(tasks, "task")
+    pairs = (rows.withColumn("task", F.pmod(F.xxhash64("ids"), F.lit(tasks))).repartition(tasks, "task").hint("merge")
              .join(anchors.mapInArrow(_anchor_blocks, _ANCHORS)
                    .withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1)).cast("array<long>"))).repartition(tasks, "task"), "task"))
 

@@ -137,7 +137,9 @@ def search(index: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
     asked = (queries.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(_takes_part("embedding"))
              .groupBy("vec_id").agg(F.min("embedding").alias("embedding")).mapInArrow(_asked, _QUERIES))
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = (index.withColumn("shard", F.pmod(F.xxhash64("ids"), F.lit(shards)))
+    # Queries are copied for each shard, which Spark's estimate of their size leaves out. So it would take
+    # many for few, and send all copies through the driver to broadcast them.
+    pairs = (index.withColumn("shard", F.pmod(F.xxhash64("ids"), F.lit(shards))).hint("merge")
              .join(asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>"))), "shard").drop("shard"))
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
