@@ -38,3 +38,8 @@ def test_signals_match_reference_sql(spark, request, folder_name):
     found = indicator_jobs.rsi_signal_job(spark, folder)
     assert_same(found, duck(folder, indicator_jobs.RSI_SIGNAL_SQL), ["window_start", "symbol"])
     assert found.count() > 10
+
+
+def test_partitions_stay_small(spark, sf001):
+    found = long_windows(read_table(spark, sf001, "quote_bars"), ["symbol"], _partials(), MERGES, "1 day", "1 minute")
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))

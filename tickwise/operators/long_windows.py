@@ -42,8 +42,9 @@ def window_runs(df: DataFrame, keys: Sequence[str], partials: dict[str, Column],
         F.struct(own.alias("block"), F.lit(True).alias("_ends_block"), (-F.col("_pane")).alias("_order")),
         F.struct((own - duration).alias("block"), F.lit(False).alias("_ends_block"), F.col("_pane").alias("_order")))).alias("_part"))
         .select(*keys, "_pane", *names, "_part.*"))
-    # One shuffle serves all that follows.
-    parts = parts.repartition(*keys, "block")
+    # One shuffle serves all that follows. A task sorts its rows several times over and holds each result, so
+    # its partition must be small; only a given number of partitions keeps Spark from merging them.
+    parts = parts.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, "block")
     running = Window.partitionBy(*keys, "block", "_ends_block").orderBy("_order")
     so_far = running.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     following = F.lead("_pane").over(running)
