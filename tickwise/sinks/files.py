@@ -9,7 +9,10 @@ replaces only its own, so retries and reruns leave no second file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import sys
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.numbers import java_double_text
@@ -64,11 +67,29 @@ def show_batch(batch: DataFrame, title: str, rows: int = 10) -> None:
     batch.show(rows, truncate=False)
 
 
-def print_all(batch: DataFrame, title: str) -> None:
-    """Print every row under a title, tab-separated, fetching one partition at a time."""
-    print(f"-------- {title} --------")
-    for row in batch.toLocalIterator():
+#: Up to so many rows of a batch are printed where the job was started.
+PRINTED_HERE = 10_000
+
+
+def _print_rows(rows: Iterable[Row]) -> None:
+    for row in rows:
         print(*row, sep="\t")
+    sys.stdout.flush()
+
+
+def print_all(batch: DataFrame, title: str, here: int = PRINTED_HERE) -> None:
+    """Print every row under a title, tab-separated.
+
+    More than ``here`` rows don't pass through the driver: the tasks that hold
+    them print them, so they are in the executors' output. ``batch`` is read twice.
+    """
+    rows = batch.count()
+    if rows <= here:
+        print(f"-------- {title} --------")
+        _print_rows(batch.toLocalIterator())
+    else:
+        print(f"-------- {title}: {rows} rows, in the executors' output --------")
+        batch.foreachPartition(_print_rows)
 
 
 def to_console(stream: DataFrame, title: str, num_rows: int = 10, checkpoint: str | None = None,

@@ -85,7 +85,7 @@ def token_window_reduce_job(spark: SparkSession, lines: DataFrame, folder: str,
 def windowed_lines_job(spark: SparkSession, lines: DataFrame, folder: str, length: str = "20 seconds",
                        slide: str = "10 seconds", trigger: dict | None = None,
                        printed: bool = True) -> StreamingQuery:
-    """Emit each line once per window holding it, printing every row of each batch.
+    """Emit each line once per window holding it, printing every row of each batch, large batches by their tasks.
 
     Stateless: each batch's rows are appended to ``folder``/rows under their
     batch id, replaced if the batch is retried.
