@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,3 +76,11 @@ def test_either_feed_may_run_ahead(spark, sf001, scratch, ahead):
     matching.end_feeds(spark, folders["out"])
     run()
     assert_same(spark.read.parquet(f"{folders['out']}/matches"), duck(sf001, matching.FEED_MATCH_SQL))
+
+
+def test_bars_of_a_span_are_one_row_of_state():
+    # Made-up bars.
+    bars = pa.table({"symbol": ["B", "A", "A", "A", "A"], "span": [1, 1, 2, 1, 1], "ts": [60, 65, 120, 61, 61], "close": [1.0, 2.0, 3.0, 4.0, 4.0]})
+    packed = pa.Table.from_batches(matching._packed(bars.to_batches(max_chunksize=2))).to_pylist()
+    found = {(r["bar_symbol"], r["bar_span"], r["first_ts"]): [(b["ts"], b["close"]) for b in r["bars"]] for r in packed}
+    assert found == {("A", 1, 61): [(61, 4.0), (61, 4.0), (65, 2.0)], ("A", 2, 120): [(120, 3.0)], ("B", 1, 60): [(60, 1.0)]}
