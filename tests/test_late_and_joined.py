@@ -1,6 +1,7 @@
 """Late bars as corrections, and two feeds joined as streams, against batch results."""
 
 import os
+from decimal import Decimal
 
 import pyarrow as pa
 import pytest
@@ -84,3 +85,11 @@ def test_bars_of_a_span_are_one_row_of_state():
     packed = pa.Table.from_batches(matching._packed(bars.to_batches(max_chunksize=2))).to_pylist()
     found = {(r["bar_symbol"], r["bar_span"], r["first_ts"]): [(b["ts"], b["close"]) for b in r["bars"]] for r in packed}
     assert found == {("A", 1, 61): [(61, 4.0), (61, 4.0), (65, 2.0)], ("A", 2, 120): [(120, 3.0)], ("B", 1, 60): [(60, 1.0)]}
+
+
+def test_bars_reach_the_rule_added_up():
+    # Made-up bars.
+    closes = pa.array([Decimal("1.5000"), Decimal("-2.0000"), Decimal("3.0000")], pa.decimal128(28, 4))
+    bars = pa.table({"symbol": ["A", "A", "B"], "day": [0, 0, 0], "start": [300, 300, 300], "close": closes})
+    added = pa.Table.from_batches(corrections._added_up(bars.to_batches(max_chunksize=1))).to_pylist()
+    assert sorted(tuple(r.values()) for r in added) == [("A", 0, 300, 2, Decimal("-0.5000"), "1.5000,-2.0000"), ("B", 0, 300, 1, Decimal("3.0000"), "3.0000")]

@@ -7,8 +7,10 @@ tables hold every bar once for each of its windows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -28,26 +30,50 @@ TOTAL = T.DecimalType(28, 4)
 _OPEN = T.StructType().add("start", T.LongType()).add("bars", T.LongType()).add("total", TOTAL)
 STATE = T.StructType().add("windows", T.ArrayType(_OPEN))
 RESULT = (T.StructType().add("symbol", T.StringType()).add("start", T.LongType()).add("bars", T.LongType())
-          .add("total", TOTAL).add("late", T.BooleanType()))
+          .add("total", TOTAL).add("late", T.BooleanType()).add("closes", T.StringType()))
+ADDED = f"symbol string, day long, start long, bars long, total {TOTAL.simpleString()}, closes string"
+#: Bars that are added up at a time.
+ADDED_ROWS = 500_000
+
+
+def _added_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number, total and comma-separated closes of the bars of a symbol and window, as far as they come together."""
+    def totals(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(held)
+        table = table.append_column("text", table["close"].cast(pa.string()))
+        found = table.group_by(["symbol", "day", "start"]).aggregate([("close", "count"), ("close", "sum"), ("text", "list")])
+        columns = [*(found[c] for c in ("symbol", "day", "start", "close_count")), found["close_sum"].cast(pa.decimal128(28, 4)), pc.binary_join(found["text_list"], ",")]
+        yield from pa.Table.from_arrays(columns, ["symbol", "day", "start", "bars", "total", "closes"]).to_batches(max_chunksize=10_000)
+
+    held, rows = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+            rows += batch.num_rows
+        if rows >= ADDED_ROWS:
+            yield from totals(held)
+            held, rows = [], 0
+    if held:
+        yield from totals(held)
 
 
 def average_rule(length: str = LENGTH) -> Rule:
-    """Adds bars to their window while it is open, publishes it when it closes, and passes later bars on."""
+    """Adds bars, which come added up, to their window while it is open, publishes it when it closes, and passes later bars on."""
     duration = duration_seconds(length)
 
     def rule(key: tuple, state: tuple | None, bars: Iterator[Row], watermark: int) -> Step:
         windows = {start: (n, total) for start, n, total in state[0]} if state else {}
         emitted = []
         for bar in bars:
-            at, close = bar["start"], bar["close"]
+            at, more, close = bar["start"], bar["bars"], bar["total"]
             if (at + duration) * 1000 <= watermark and at not in windows:
-                emitted.append(Row(symbol=key[0], start=at, bars=1, total=close, late=True))
+                emitted.append(Row(symbol=key[0], start=at, bars=more, total=close, late=True, closes=bar["closes"]))
             else:
                 n, total = windows.get(at, (0, 0))
-                windows[at] = n + 1, total + close
+                windows[at] = n + more, total + close
         for at in sorted(a for a in windows if (a + duration) * 1000 <= watermark):
             n, total = windows.pop(at)
-            emitted.append(Row(symbol=key[0], start=at, bars=n, total=total, late=False))
+            emitted.append(Row(symbol=key[0], start=at, bars=n, total=total, late=False, closes=None))
         still_open = [(at, n, total) for at, (n, total) in sorted(windows.items())]
         return Step((still_open,) if still_open else None, emitted, (still_open[0][0] + duration) * 1000 if still_open else None)
 
@@ -64,19 +90,24 @@ def average_correction_job(spark: SparkSession, bars: DataFrame, folder: str, le
     # Without the watermarked column, Spark keeps late rows. Windows of a symbol are spread by the day.
     rows = (closing.select("symbol", "close", sliding_window("ts", length, slide).alias("window"))
             .select("symbol", "close", F.unix_seconds("window.start").alias("start"))
-            .withColumn("day", F.floor(F.col("start") / 86_400)))
-    found = follow(rows, ["symbol", "day"], average_rule(length), STATE, RESULT)
+            .select("symbol", F.floor(F.col("start") / 86_400).alias("day"), "start", F.col("close").cast(TOTAL).alias("close")))
+    # Each row that reaches a rule costs far more than adding up bars in blocks before.
+    rows = rows.repartition("symbol", "day").mapInArrow(_added_up, ADDED)
+    results = follow(rows, ["symbol", "day"], average_rule(length), STATE, RESULT)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            for name, late in (("published", False), ("corrections", True)):
+            # Every late bar is a correction of its own.
+            late = (batch.where("late").select("symbol", "start", F.lit(1).cast("long").alias("bars"), F.explode(F.split("closes", ",")).alias("total"))
+                    .withColumn("total", F.col("total").cast(TOTAL)))
+            for name, found in (("published", batch.where("not late").drop("late", "closes")), ("corrections", late)):
                 # A batch has a folder of its own in each table, which a retry replaces.
-                batch.where(F.col("late") == late).drop("late").write.mode("overwrite").parquet(f"{folder}/{name}/batch={batch_id}")
+                found.write.mode("overwrite").parquet(f"{folder}/{name}/batch={batch_id}")
         finally:
             batch.unpersist()
 
-    writer = found.writeStream.outputMode("append").option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(store)
+    writer = results.writeStream.outputMode("append").option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(store)
     return start(writer, trigger, spark, state_partitions, emits_closed=True, settings=STORE)
 
 
